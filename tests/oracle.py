@@ -1,0 +1,49 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+
+
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(root, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9g}")
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
+        return round(float(v), 6)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0) for x in row)
+
+
+def normalise(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: _key(r))
+
+
+def compare(spark_df, con, sql):
+    got = normalise([tuple(r) for r in spark_df.collect()])
+    want = normalise(con.execute(sql).fetchall())
+    return got, want
