@@ -18,8 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
 from starloom.sources import csvrecords
 
+# Ship the small per-line helpers to Python workers by value, so executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(csvrecords)
+
 PRICE_FILE_PREFIX = "company_values_"
 TWEET_FILE_PREFIX = "tweets_segmented_toned_priced_"
 
@@ -93,9 +99,7 @@ def parse_price_files(landing: DataFrame, prefix: str = PRICE_FILE_PREFIX) -> Da
     return joined.select(*cols)
 
 
-@F.pandas_udf(T.IntegerType())
-def _quote_transition(lines):
-    return csvrecords.quote_transitions(lines)
+_quote_transition = F.pandas_udf(csvrecords.quote_transitions, T.IntegerType())
 
 
 _RECORD_TYPE = T.StructType([
@@ -104,9 +108,7 @@ _RECORD_TYPE = T.StructType([
 ])
 
 
-@F.pandas_udf(_RECORD_TYPE)
-def _split_record(records):
-    return csvrecords.split_records(records)
+_split_record = F.pandas_udf(csvrecords.split_records, _RECORD_TYPE)
 
 
 def tweet_records(landing: DataFrame, prefix: str = TWEET_FILE_PREFIX) -> DataFrame:

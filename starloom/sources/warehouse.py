@@ -61,26 +61,34 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The newest committed version of ``name`` (with ``schema`` when given)."""
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"warehouse table {name!r} has no committed version")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read.option("basePath", path)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
 
     def written_by(self, name: str, run: str) -> bool:
         """True when run ``run`` already committed a version of ``name``."""
         return any(v[1] == run and v[3] for v in self._versions(name))
 
-    def replace(self, name: str, df: DataFrame, run: str) -> bool:
+    def replace(self, name: str, df: DataFrame, run: str, partition_by: tuple[str, ...] = ()) -> bool:
         """Replace table ``name`` with ``df`` atomically; skip when ``run`` already did.
 
+        ``partition_by`` lays the version out in Hive-style partition folders.
         Returns True when a new version was written.
         """
         if self.written_by(name, run):
             return False
         versions = self._versions(name)
         number = versions[-1][0] + 1 if versions else 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={number:06d}-{run}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}/v={number:06d}-{run}")
         if self.on_write is not None:
             self.on_write(name)
         return True
