@@ -44,3 +44,16 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else os.path.abspath(path)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` to a fresh folder under the shared checkpoint root and read it back.
+
+    Iterative jobs use this to cut lineage: the returned DataFrame's plan is a
+    plain Parquet scan, carrying none of the previous rounds' plans,
+    statistics or constraints, and it survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
