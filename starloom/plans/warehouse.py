@@ -482,6 +482,13 @@ WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.Date = f.Date AND n.CompanyID = f.Comp
 """
 
 
+def run_warehouse_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """The key report of the warehouse after a load: duplicate, null and orphan keys of every table."""
+    wh = seeded_warehouse(spark, root)
+    return star_schema_load(wh, read_table(spark, root, TWEETS), read_table(spark, root, STOCK_PRICES),
+                            read_table(spark, root, MOBILITY)).checks
+
+
 class LoadInterrupted(RuntimeError):
     """Raised by a write hook to stop a load part-way."""
 
