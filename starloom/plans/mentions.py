@@ -229,9 +229,13 @@ def tweet_dedup(tweets: DataFrame) -> DataFrame:
     """One row per tweet ID: the collected state with the highest like count.
 
     Copies with equal likes are told apart by the other counts, the time and
-    the text, so the kept copy does not depend on arrival order.
+    the text, so the kept copy does not depend on arrival order.  Passing a
+    projection keeps only those columns (and breaks ties on the ones
+    present), which lets Spark deduplicate numeric columns with a hash
+    aggregate instead of sorting whole rows.
     """
-    return latest_per_key(tweets, ["ID"], list(DEDUP_ORDER)).select(*tweets.columns)
+    order = [c for c in DEDUP_ORDER if c in tweets.columns]
+    return latest_per_key(tweets, ["ID"], order).select(*tweets.columns)
 
 
 def run_tweet_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -244,7 +248,8 @@ def top_engaged_tweets(tweets: DataFrame, k: int = 10) -> DataFrame:
     ``row_number() <= k`` lets Spark insert a per-task group limit before the
     shuffle, so each month's partition holds at most ``k`` rows per map task.
     """
-    one = _valid_date(tweet_dedup(tweets))
+    counts = ("Likes", "Retweets", "Replies", "Quotes")
+    one = _valid_date(tweet_dedup(tweets.select("ID", "Date", *counts)))
     engagement = sum(F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("Likes", "Retweets", "Replies", "Quotes"))
     scored = one.select(epochs.utc_month(F.col("Date")).alias("YearMonth"), "ID", engagement.alias("engagement"))
     w = Window.partitionBy("YearMonth").orderBy(F.desc("engagement"), "ID")
@@ -256,6 +261,17 @@ def run_top_engaged_tweets(spark: SparkSession, root: str) -> DataFrame:
     return top_engaged_tweets(_tweets(spark, root))
 
 
+TOP_ENGAGED_TWEETS_SQL = f"""
+WITH one AS ({SQL_TWEET_DEDUP}),
+s AS (SELECT {SQL_UTC_MONTH} AS YearMonth, ID,
+             CAST(coalesce(Likes, 0) AS BIGINT) + coalesce(Retweets, 0) + coalesce(Replies, 0)
+             + coalesce(Quotes, 0) AS engagement
+      FROM one WHERE Date >= 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY YearMonth ORDER BY engagement DESC, ID) AS rank FROM s)
+SELECT YearMonth, CAST(rank AS INTEGER) AS rank, ID, engagement FROM r WHERE rank <= 10
+"""
+
+
 # --- Approximate and sampled views -------------------------------------------------
 
 def approx_distinct_tweets_monthly(tweets: DataFrame, rsd: float = 0.01) -> DataFrame:

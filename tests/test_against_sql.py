@@ -16,6 +16,7 @@ CASES = [
     (mentions.run_hashtag_monthly_counts, mentions.HASHTAG_MONTHLY_COUNTS_SQL),
     (mentions.run_tone_mix_monthly, mentions.TONE_MIX_MONTHLY_SQL),
     (mentions.run_tweet_dedup, mentions.TWEET_DEDUP_SQL),
+    (mentions.run_top_engaged_tweets, mentions.TOP_ENGAGED_TWEETS_SQL),
     (mentions.run_mention_spike_days, mentions.MENTION_SPIKE_DAYS_SQL),
     (prices.run_top_monthly_volume, prices.TOP_MONTHLY_VOLUME_SQL),
     (prices.run_stock_bar_dedup, prices.STOCK_BAR_DEDUP_SQL),
