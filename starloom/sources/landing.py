@@ -111,42 +111,104 @@ _RECORD_TYPE = T.StructType([
 _split_record = F.pandas_udf(csvrecords.split_records, _RECORD_TYPE)
 
 
-def tweet_records(landing: DataFrame, prefix: str = TWEET_FILE_PREFIX) -> DataFrame:
+# Lines of one file are processed in chunks of this many lines: windows run
+# per (file, chunk), and only a one-row-per-chunk summary is ordered per file.
+LINES_PER_CHUNK = 1 << 16
+
+
+def _quote_states(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Add ``inside``: whether each line starts inside a quoted field.
+
+    Each line's effect on the quote state is one of: reset to outside, reset
+    to inside, flip, or keep (two-bit code from :func:`quote_transition`).  The
+    state before a line is the last reset before it, flipped once per flip
+    since.  This prefix is computed inside each chunk of lines; each chunk's
+    net effect (a reset value or a flip parity) is composed over the chunks
+    of the file in order, and the resulting chunk start state is joined back.
+    """
+    is_reset = F.col("fx").isin(0, 3)
+    is_flip = (F.col("fx") == 1).cast("int")
+    keyed = lines.withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    keyed = keyed.withColumn("flips", F.sum(is_flip).over(upto))
+    reset_mark = F.when(is_reset, F.struct(F.col("flips").alias("at"), (F.col("fx") == 3).cast("int").alias("v")))
+    keyed = (keyed.withColumn("last_reset", F.last(reset_mark, ignorenulls=True).over(before))
+             .withColumn("flips_before", F.col("flips") - is_flip))
+    # Net effect of every chunk: a reset value at its end, or a flip parity.
+    summary = keyed.groupBy("file_name", "chunk").agg(
+        F.max_by(reset_mark, F.when(is_reset, F.col("line_no"))).alias("r"),
+        F.sum(is_flip).alias("total_flips"))
+    summary = summary.select(
+        "file_name", "chunk", F.col("r").isNotNull().alias("resets"),
+        F.when(F.col("r").isNotNull(), (F.col("r.v") + F.col("total_flips") - F.col("r.at")) % 2).alias("end_value"),
+        F.col("total_flips"))
+    by_file = Window.partitionBy("file_name").orderBy("chunk")
+    prior = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("cum_flips", F.sum("total_flips").over(by_file.rowsBetween(Window.unboundedPreceding, 0)))
+    last_chunk_reset = F.last(F.when(F.col("resets"), F.struct(F.col("cum_flips").alias("at"), F.col("end_value").alias("v"))),
+                              ignorenulls=True).over(prior)
+    flips_prior = F.coalesce(F.sum("total_flips").over(prior), F.lit(0))
+    starts = summary.select("file_name", "chunk", (
+        (F.coalesce(last_chunk_reset["v"], F.lit(0)) + flips_prior - F.coalesce(last_chunk_reset["at"], F.lit(0))) % 2
+    ).alias("chunk_start"))
+    joined = keyed.join(starts, ["file_name", "chunk"])
+    state = F.when(F.col("last_reset").isNotNull(),
+                   (F.col("last_reset.v") + F.col("flips_before") - F.col("last_reset.at")) % 2
+                   ).otherwise((F.col("chunk_start") + F.col("flips_before")) % 2)
+    return joined.withColumn("inside", state == 1).drop("flips", "last_reset", "flips_before", "chunk_start")
+
+
+def _record_lines(lines: DataFrame) -> DataFrame:
+    """Add ``record_line``: the first line of the record each line belongs to.
+
+    Record starts have increasing line numbers, so a line's record is the
+    greatest start at or before it: a running maximum inside the chunk, and
+    the maximum of earlier chunks carried in from a per-chunk summary.
+    """
+    start_no = F.when(F.col("starts"), F.col("line_no"))
+    in_chunk = (Window.partitionBy("file_name", "chunk").orderBy("line_no")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = lines.withColumn("local_start", F.max(start_no).over(in_chunk))
+    summary = lines.groupBy("file_name", "chunk").agg(F.max(start_no).alias("chunk_last_start"))
+    carry = summary.select("file_name", "chunk", F.max("chunk_last_start").over(
+        Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("carry"))
+    return (local.join(carry, ["file_name", "chunk"])
+            .withColumn("record_line", F.coalesce(F.col("local_start"), F.col("carry")))
+            .drop("local_start", "carry"))
+
+
+def tweet_records(landing: DataFrame, prefix: str = TWEET_FILE_PREFIX,
+                  chunk_lines: int = LINES_PER_CHUNK) -> DataFrame:
     """Complete records of the tweet exports, before binding.
 
     Columns: ``file_name, line_no`` (first physical line), ``raw`` (physical
     lines joined with a newline, each without its trailing carriage return),
     ``fields`` (array of field values, unquoted ``\\N`` as null) and
     ``open_quote`` (the file ended inside the record's quoted field).
+
+    No step orders a whole file in one task: quote states and record starts
+    are prefix scans done per chunk of lines with a carry between chunks, and
+    only records that span lines are regrouped.
     """
     lines = (landing.where(F.col("file_name").startswith(prefix) & (F.col("line_no") > 1))
              .select("file_name", "line_no", _without_cr(F.col("line")).alias("text"))
              .withColumn("fx", _quote_transition(F.col("text"))))
-    # Start state of every line: compose the per-line transitions in order.  A
-    # line whose two outcomes agree resets the state; one whose outcomes are
-    # swapped flips it; the others keep it.
-    by_file = Window.partitionBy("file_name").orderBy("line_no")
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    is_reset = F.col("fx").isin(0, 3)
-    is_flip = F.col("fx") == 1
-    lines = lines.withColumn("flips", F.sum(is_flip.cast("int")).over(by_file.rowsBetween(Window.unboundedPreceding, 0)))
-    last_reset = F.last(F.when(is_reset, F.struct(F.col("flips").alias("at"), (F.col("fx") == 3).cast("int").alias("v"))),
-                        ignorenulls=True).over(before)
-    flips_before = F.coalesce(F.lag("flips").over(by_file), F.lit(0))
-    start_inside = ((F.coalesce(last_reset["v"], F.lit(0)) + flips_before - F.coalesce(last_reset["at"], F.lit(0))) % 2) == 1
-    lines = lines.withColumn("inside", start_inside)
+    lines = _quote_states(lines, chunk_lines)
     # Empty lines between records are skipped; every other line outside
     # quotes starts a record, and lines inside quotes continue it.
-    lines = lines.where(F.col("inside") | (F.col("text") != ""))
-    lines = (lines
-             .withColumn("starts", ~F.col("inside"))
-             .withColumn("record_line", F.last(F.when(F.col("starts"), F.col("line_no")), ignorenulls=True).over(
-                 by_file.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("continued", F.coalesce(F.lead("inside").over(by_file), F.lit(False))))
-    # Only records spanning lines need grouping; single-line records pass through.
+    lines = (lines.where(F.col("inside") | (F.col("text") != ""))
+             .withColumn("starts", ~F.col("inside")))
+    # A record continues when the next physical line starts inside quotes.
+    continues = (lines.where(F.col("inside"))
+                 .select("file_name", (F.col("line_no") - 1).alias("line_no"), F.lit(True).alias("continued")))
+    lines = lines.join(continues, ["file_name", "line_no"], "left").withColumn(
+        "continued", F.coalesce(F.col("continued"), F.lit(False)))
     single = (lines.where(F.col("starts") & ~F.col("continued"))
               .select("file_name", "line_no", F.col("text").alias("raw")))
-    multi = (lines.where(F.col("record_line").isNotNull() & ~(F.col("starts") & ~F.col("continued")))
+    spanning = _record_lines(lines.where(F.col("inside") | F.col("continued")))
+    multi = (spanning.where(F.col("record_line").isNotNull())
              .groupBy("file_name", "record_line")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))),
                                            lambda s: s["text"]), "\n").alias("raw"))

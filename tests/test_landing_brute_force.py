@@ -1,8 +1,10 @@
 """The distributed tweet-file parser against a sequential reading of each file."""
 
 import duckdb
+import pytest
 
 from starloom.plans import loads
+from starloom.sources import landing
 from starloom.sources.csvrecords import QUOTED, _scan, split_record
 
 
@@ -36,10 +38,13 @@ def sequential_parse(root):
     return ok, bad
 
 
-def test_tweet_parse_matches_sequential_reading(spark, sf001):
+@pytest.mark.parametrize("chunk_lines", [3, landing.LINES_PER_CHUNK])
+def test_tweet_parse_matches_sequential_reading(spark, sf001, chunk_lines):
+    # Tiny chunks put many chunk boundaries inside files and inside multi-line records.
     ok, bad = sequential_parse(sf001)
-    parsed = {(r.file_name, r.line_no): r for r in loads.run_tweet_file_parse(spark, sf001).collect()}
-    rejected = {(r.file_name, r.line_no) for r in loads.run_tweet_file_quarantine(spark, sf001).collect()}
+    records = landing.tweet_records(spark.read.parquet(f"{sf001}/landing_lines.parquet"), chunk_lines=chunk_lines)
+    parsed = {(r.file_name, r.line_no): r for r in landing.bind_tweet_records(records).collect()}
+    rejected = {(r.file_name, r.line_no) for r in landing.rejected_tweet_records(records).collect()}
     assert set(parsed) == set(ok)
     assert rejected == set(bad)
     for key, values in ok.items():
@@ -51,7 +56,6 @@ def test_tweet_load_appends_and_reports(spark, sf001):
     base = spark.read.parquet(f"{sf001}/tweets.parquet")
     report = {tuple(r) for r in loads.run_tweet_csv_load_monthly_mentions(spark, sf001).collect()}
     from starloom.plans.mentions import monthly_ticker_mentions
-    from starloom.sources import landing
     staged = base.unionByName(landing.parse_tweet_files(spark.read.parquet(f"{sf001}/landing_lines.parquet"))
                               .select(*base.columns))
     assert report == {tuple(r) for r in monthly_ticker_mentions(staged).collect()}
