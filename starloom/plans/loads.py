@@ -103,7 +103,11 @@ class StagingTable:
 def number_new_prices(staged: DataFrame, parsed: DataFrame) -> DataFrame:
     """Give parsed price rows ``src_seq`` values after every staged one, in (file, line) order."""
     top = staged.agg(F.coalesce(F.max("src_seq"), F.lit(0)).alias("m")).first()["m"]
-    numbered = sequential_ids(parsed, ["line_no"], "file_name", start=int(top) + 1, id_col="src_seq")
+    # Buckets are (file, chunk of lines), so one large file is numbered by many tasks.
+    bucket = F.struct(F.col("file_name").alias("f"),
+                      F.floor(F.col("line_no") / F.lit(landing.LINES_PER_CHUNK)).alias("c"))
+    numbered = sequential_ids(parsed.withColumn("_bucket", bucket), ["line_no"], "_bucket",
+                              start=int(top) + 1, id_col="src_seq")
     return numbered.select(*STAGING_PRICE_COLUMNS)
 
 
