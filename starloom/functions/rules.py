@@ -40,7 +40,7 @@ COMPANIES: tuple[tuple[int, str, str], ...] = (
 )
 
 # Tickers the collectors follow closely; hot in every slice of the data.
-REFERENCE_TICKERS: tuple[str, ...] = (
+TRACKED_TICKERS: tuple[str, ...] = (
     "TSLA", "AAPL", "MSFT", "GOOGL", "GOOG", "AMZN", "PFE", "ILMN", "VEGI", "DE",
 )
 

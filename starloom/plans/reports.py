@@ -159,7 +159,7 @@ def run_mention_price_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_daily_panel(tweets: DataFrame, prices: DataFrame, mobility: DataFrame) -> DataFrame:
-    """One row per reference company and trading day: close, return, mentions, tone counts, mobility."""
+    """One row per tracked company and trading day: close, return, mentions, tone counts, mobility."""
     spark = tweets.sparkSession
     companies = _companies(spark)
     bars = (stock_bar_dedup(prices).where(F.col("close_value").isNotNull())
@@ -213,13 +213,13 @@ def asof_close(events: DataFrame, bars: DataFrame, key: str, event_day: str, hor
 
 
 def tweet_asof_close(tweets: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each reference-ticker tweet with the latest close on or before its UTC day."""
+    """Each tracked-ticker tweet with the latest close on or before its UTC day."""
     one = tweet_dedup(tweets).where(F.col("Date").isNotNull() & (F.col("Date") >= 0))
     events = (one.select("ID", tweet_ticker_key(F.col("Ticker")).alias("ticker"),
                          epochs.utc_day(F.col("Date")).alias("tweet_day"))
-              .where(F.col("ticker").isin(*rules.REFERENCE_TICKERS)))
+              .where(F.col("ticker").isin(*rules.TRACKED_TICKERS)))
     bars = (stock_bar_dedup(prices).where(F.col("close_value").isNotNull()
-                                          & F.col("ticker_symbol").isin(*rules.REFERENCE_TICKERS))
+                                          & F.col("ticker_symbol").isin(*rules.TRACKED_TICKERS))
             .select(F.col("ticker_symbol").alias("ticker"), "day_date", "close_value"))
     last_day = events.agg(F.max("tweet_day")).first()[0]
     if last_day is None:

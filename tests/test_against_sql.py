@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from oracle import compare, duck
+from sqlcheck import compare, duck
 from starloom.plans import graphs, loads, mentions, mobility, prices, reports, warehouse
 
 CASES = [

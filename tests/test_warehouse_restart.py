@@ -20,7 +20,7 @@ def _state(wh):
 
 
 @pytest.fixture(scope="module")
-def reference_state(spark, sf001):
+def uninterrupted_state(spark, sf001):
     wh = warehouse.seeded_warehouse(spark, sf001)
     warehouse.star_schema_load(wh, *_inputs(spark, sf001), run="daily-load")
     first = _state(wh)
@@ -31,7 +31,7 @@ def reference_state(spark, sf001):
 
 
 @pytest.mark.parametrize("stop_after", [1, 2, 3, 4])
-def test_restart_after_each_write(spark, sf001, reference_state, stop_after):
+def test_restart_after_each_write(spark, sf001, uninterrupted_state, stop_after):
     writes = []
 
     def stop(name):
@@ -44,10 +44,10 @@ def test_restart_after_each_write(spark, sf001, reference_state, stop_after):
         warehouse.star_schema_load(Warehouse(spark, location, stop), *_inputs(spark, sf001), run="daily-load")
     resumed = Warehouse(spark, location)
     warehouse.star_schema_load(resumed, *_inputs(spark, sf001), run="daily-load")
-    assert _state(resumed) == reference_state
+    assert _state(resumed) == uninterrupted_state
 
 
-def test_write_cut_off_before_commit_is_invisible(spark, sf001, reference_state):
+def test_write_cut_off_before_commit_is_invisible(spark, sf001, uninterrupted_state):
     location = warehouse.seeded_warehouse(spark, sf001).root
     wh = Warehouse(spark, location)
     before = sorted(tuple(r) for r in wh.read(warehouse.FACT).collect())
@@ -58,4 +58,4 @@ def test_write_cut_off_before_commit_is_invisible(spark, sf001, reference_state)
     os.remove(os.path.join(partial.replace("file:", ""), "_SUCCESS"))
     assert sorted(tuple(r) for r in wh.read(warehouse.FACT).collect()) == before
     warehouse.star_schema_load(wh, *_inputs(spark, sf001), run="daily-load")
-    assert _state(wh) == reference_state
+    assert _state(wh) == uninterrupted_state
