@@ -299,6 +299,34 @@ def mobility_types(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(MOBILITY_TYPES), DIM_MOBILITY_SCHEMA)
 
 
+def dim_mobility_upsert(current: DataFrame) -> DataFrame:
+    """Insert or update the four mobility types; other rows stay."""
+    return upsert(current.select(*DIM_MOBILITY_SCHEMA.names), mobility_types(current.sparkSession), ["MobilityType"])
+
+
+def run_dim_mobility_build(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    create_tables(wh)
+    wh.replace(DIM_MOBILITY, dim_mobility_upsert(wh.read(DIM_MOBILITY)), "dim-mobility")
+    wh.replace(DIM_MOBILITY, dim_mobility_upsert(wh.read(DIM_MOBILITY)), "dim-mobility-again")
+    return wh.read(DIM_MOBILITY)
+
+
+DIM_MOBILITY_BUILD_SQL = """
+SELECT * FROM (VALUES ('retail', 'Retail and Recreation Mobility'), ('transit', 'Transit Station Mobility'),
+                      ('residential', 'Residential Mobility'), ('workplaces', 'Workplaces Mobility'))
+  AS t(MobilityType, Description)
+"""
+
+
+def run_fact_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact table, read back whole."""
+    return read_table(spark, root, WH_FACT).select(*FACT_COLUMNS)
+
+
+FACT_SCAN_SQL = "SELECT Date, CompanyID, StockPerformance, SocialMentions, MobilityTrend FROM wh_fact_performance"
+
+
 # --- Merges and checks --------------------------------------------------------------------------
 
 FACT_MERGE_WINDOW = (dt.date(2020, 3, 16), dt.date(2020, 4, 15))
@@ -451,7 +479,7 @@ def star_schema_load(wh: Warehouse, tweets: DataFrame, prices: DataFrame, mobili
     spark = tweets.sparkSession
     create_tables(wh)
     wh.replace(DIM_DATE, dim_date_upsert(wh.read(DIM_DATE), dim_date_build(tweets, prices)), run)
-    wh.replace(DIM_MOBILITY, upsert(wh.read(DIM_MOBILITY), mobility_types(spark), ["MobilityType"]), run)
+    wh.replace(DIM_MOBILITY, dim_mobility_upsert(wh.read(DIM_MOBILITY)), run)
     wh.replace(DIM_COMPANY, seed_companies(wh.read(DIM_COMPANY)), run)
     wh.replace(FACT, fact_merge(wh.read(FACT), fact_keyed_build(tweets, prices, mobility)), run)
     return LoadResult(wh)
