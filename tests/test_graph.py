@@ -44,3 +44,28 @@ def test_pagerank_matches_linear_solve(spark):
     for name in nodes:
         assert got[name] == pytest.approx(want[idx[name]], rel=1e-6)
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
+
+
+def test_comention_pagerank_on_tweets_matches_linear_solve(spark, sf001):
+    from starloom.plans.graphs import comention_pagerank, ticker_groups
+    tweets = spark.read.parquet(f"{sf001}/tweets.parquet")
+    nodes, mem = ticker_groups(tweets)
+    names = sorted(r.node for r in nodes.collect())
+    idx = {n: i for i, n in enumerate(names)}
+    n, d = len(names), 0.85
+    w = np.zeros((n, n))
+    for r in mem.collect():
+        for other in r.group.split(" "):
+            if other != r.node:
+                w[idx[r.node], idx[other]] += r.weight
+    out = w.sum(1)
+    a_mat = np.zeros((n, n))
+    for u in range(n):
+        if out[u] > 0:
+            a_mat[:, u] = w[u] / out[u]
+    m = np.eye(n) - d * a_mat - d * np.outer(np.ones(n), (out == 0).astype(float)) / n
+    want = np.linalg.solve(m, np.full(n, (1 - d) / n))
+    got = {r.ticker: r["rank"] for r in comention_pagerank(tweets).collect()}
+    assert set(got) == set(names)
+    for name in names:
+        assert got[name] == pytest.approx(want[idx[name]], rel=1e-6)
