@@ -82,15 +82,9 @@ class StagingTable:
         self.base = base
         self.store = Warehouse(spark, location)
 
-    def batches(self) -> list[str]:
-        fs, jpath = self.store._fs(self.store.root)
-        if not fs.exists(jpath):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
-
     def read(self) -> DataFrame:
         out = self.base
-        for name in self.batches():
+        for name in self.store.children():
             if self.store.exists(name):
                 out = out.unionByName(self.store.read(name).select(*self.base.columns))
         return out

@@ -54,6 +54,13 @@ class Warehouse:
                 out.append((int(m.group(1)), m.group(2), path, committed))
         return sorted(out)
 
+    def children(self, folder: str = "") -> list[str]:
+        """Names of the sub-folders of ``folder`` (relative to the root), sorted."""
+        fs, jpath = self._fs(f"{self.root}/{folder}".rstrip("/"))
+        if not fs.exists(jpath):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
     def current_path(self, name: str) -> str | None:
         committed = [v for v in self._versions(name) if v[3]]
         return committed[-1][2] if committed else None
