@@ -46,7 +46,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
 
 
 def weighted_pagerank(nodes: DataFrame, memberships: DataFrame, damping: float = 0.85,
-                      rel_tol: float = 1e-8, max_rounds: int = 2000, check_every: int = 10) -> DataFrame:
+                      rel_tol: float = 1e-7, max_rounds: int = 5000, check_every: int = 10) -> DataFrame:
     """Damped random-walk rank on the weighted graph induced by weighted groups.
 
     ``memberships`` has ``group``, ``node`` and ``weight`` (how many times
@@ -56,14 +56,18 @@ def weighted_pagerank(nodes: DataFrame, memberships: DataFrame, damping: float =
     to a neighbour in proportion to link weight; nodes without links spread
     their rank evenly over all nodes.  Returns ``node, rank`` (ranks sum to 1).
 
-    The neighbour sum of ``v`` is ``sum over its groups g of
-    weight(g) * (s(g) - x(v))`` with ``x(u) = rank(u) / W(u)`` and ``s(g)``
-    the sum of ``x`` over g's members -- computed per group, never per pair.
+    Teleport and the even spread from unlinked nodes add the same amount to
+    every node, so the rank is ``v / sum(v)`` for the solution of
+    ``v = 1 + damping * A v`` (``A`` the walk between linked nodes).  That
+    iteration has no global term, so a round is two aggregations over the
+    memberships: the neighbour sum of ``v`` is, per group g,
+    ``weight(g) * (s(g) - x(v))`` with ``x = v / W`` and ``s(g)`` the sum of
+    ``x`` over g's members -- computed per group, never per pair.
 
-    Rounds stop once the L1 change ``delta`` proves every rank is within
-    ``rel_tol`` of the fixed point: the map contracts by ``damping`` in L1,
-    so the remaining error is at most ``delta * damping / (1 - damping)``,
-    and no rank is below ``(1 - damping) / N``.
+    The map contracts by ``damping`` in L1 and every ``v`` is at least 1, so
+    once the L1 change ``delta`` of a round satisfies
+    ``2 * delta * damping / (1 - damping) <= rel_tol`` every rank is within
+    ``rel_tol`` (relative) of the fixed point.
     """
     n_nodes = nodes.count()
     if n_nodes == 0:
@@ -71,27 +75,23 @@ def weighted_pagerank(nodes: DataFrame, memberships: DataFrame, damping: float =
     sizes = memberships.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
     member = materialize(memberships.join(sizes, "group").select("group", "node", "weight", "k"), "pagerank")
     out_weight = member.groupBy("node").agg(F.sum(F.col("weight") * (F.col("k") - 1)).cast("double").alias("W"))
-    state = (nodes.select("node").join(out_weight, "node", "left")
-             .select("node", F.coalesce(F.col("W"), F.lit(0.0)).alias("W"),
-                     F.lit(1.0 / n_nodes).alias("rank")))
-    state = materialize(state, "pagerank")
-    base = (1.0 - damping) / n_nodes
+    # Only linked nodes take part in the rounds; unlinked ones keep v = 1.
+    state = materialize(out_weight.select("node", "W", F.lit(1.0).alias("v")), "pagerank")
     for round_no in range(1, max_rounds + 1):
-        # Each round reads the previous state several times; writing it out
-        # every round keeps the plan the same size whatever the round number.
-        x = state.where(F.col("W") > 0).select("node", (F.col("rank") / F.col("W")).alias("x"))
+        x = state.select("node", (F.col("v") / F.col("W")).alias("x"))
         s = member.join(x, "node").groupBy("group").agg(F.sum("x").alias("s"))
         inflow = (member.join(s, "group").join(x, "node")
                   .groupBy("node").agg(F.sum(F.col("weight") * (F.col("s") - F.col("x"))).alias("inflow")))
-        dangling = state.where(F.col("W") <= 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("S"))
-        fresh = (state.join(inflow, "node", "left").join(F.broadcast(dangling))
-                 .select("node", "W", "rank",
-                         (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0))
-                                                          + F.col("S") / F.lit(n_nodes))).alias("next")))
-        fresh = materialize(fresh, "pagerank")
-        state = fresh.select("node", "W", F.col("next").alias("rank"))
+        fresh = materialize(state.join(inflow, "node", "left").select(
+            "node", "W", "v", (F.lit(1.0) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("next")),
+            "pagerank")
+        # Each round's state is written out, which keeps every plan small.
+        state = fresh.select("node", "W", F.col("next").alias("v"))
         if round_no % check_every == 0:
-            delta = fresh.agg(F.sum(F.abs(F.col("next") - F.col("rank")))).first()[0]
-            if delta is None or delta * damping / (1.0 - damping) <= rel_tol * base:
+            delta = fresh.agg(F.sum(F.abs(F.col("next") - F.col("v")))).first()[0]
+            if delta is None or 2.0 * delta * damping / (1.0 - damping) <= rel_tol:
                 break
-    return state.select("node", "rank")
+    unlinked = n_nodes - state.count()
+    total = (state.agg(F.sum("v")).first()[0] or 0.0) + unlinked
+    return (nodes.select("node").join(state, "node", "left")
+            .select("node", (F.coalesce(F.col("v"), F.lit(1.0)) / F.lit(total)).alias("rank")))

@@ -221,17 +221,20 @@ SELECT * FROM r WHERE rank <= 10
 def missing_trading_days(prices: DataFrame) -> DataFrame:
     """Trading days inside a ticker's listed period on which it has no bar.
 
-    Trading days are every day with some bar.  Each ticker's span is joined to
-    that calendar on a range condition; the calendar is one row per trading
-    day, so it is small next to the bars and broadcast.
+    Trading days are every day with some bar.  Each ticker's span expands to
+    its calendar days (bounded by the listing period, not by data volume),
+    which equi-join the trading-day calendar and then anti-join the bars --
+    no range or nested-loop join.
     """
     bars = stock_bar_dedup(prices).select("ticker_symbol", "day_date")
-    calendar = bars.select(F.col("day_date").alias("cal_day")).distinct()
-    spans = bars.groupBy("ticker_symbol").agg(F.min("day_date").alias("first"), F.max("day_date").alias("last"))
-    inside = spans.join(F.broadcast(calendar),
-                        (F.col("cal_day") > F.col("first")) & (F.col("cal_day") < F.col("last")))
-    return (inside.select("ticker_symbol", F.col("cal_day").alias("day_date"))
-            .join(bars, ["ticker_symbol", "day_date"], "left_anti"))
+    calendar = bars.select("day_date").distinct()
+    spans = (bars.groupBy("ticker_symbol").agg(F.min("day_date").alias("first"), F.max("day_date").alias("last"))
+             .where(F.datediff("last", "first") > 1))
+    days = spans.select("ticker_symbol",
+                        F.explode(F.sequence(F.date_add("first", 1), F.date_sub("last", 1))).alias("day_date"))
+    return (days.join(calendar, "day_date", "left_semi")
+            .join(bars, ["ticker_symbol", "day_date"], "left_anti")
+            .select("ticker_symbol", "day_date"))
 
 
 def run_missing_trading_days(spark: SparkSession, root: str) -> DataFrame:

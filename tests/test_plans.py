@@ -34,3 +34,9 @@ def test_reports_stay_in_the_jvm(spark, sf001):
 def test_top_k_is_taken_per_task(spark, sf001):
     text = plan_text(prices.run_top_monthly_volume(spark, sf001))
     assert "TakeOrderedAndProject" in text
+
+
+def test_calendar_gaps_use_equi_joins(spark, sf001):
+    for df in (prices.run_missing_trading_days(spark, sf001), mobility.run_mobility_missing_days(spark, sf001)):
+        text = plan_text(df)
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
