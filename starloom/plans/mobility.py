@@ -198,6 +198,19 @@ def run_mobility_impute_by_null_rate(spark: SparkSession, root: str) -> DataFram
     return mobility_impute_by_null_rate(_mobility(spark, root))
 
 
+def _sql_impute(col: str) -> str:
+    return (f"CASE WHEN p.{col} > 50 THEN coalesce(s.{col}, 0) ELSE last_value(s.{col} IGNORE NULLS) OVER "
+            f"(ORDER BY s.date, s.src_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS {col}")
+
+
+MOBILITY_IMPUTE_BY_NULL_RATE_SQL = f"""
+WITH s AS ({SQL_REGION_SCAN}),
+p AS (SELECT {', '.join(f'100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS {c}' for c in SHORT_NAMES)} FROM s)
+SELECT s.src_seq, s.date, {', '.join(_sql_impute(c) for c in SHORT_NAMES)}
+FROM s, p
+"""
+
+
 # --- Revisions, per-place fills and smoothing -----------------------------------------------
 
 LATEST_COLUMNS = ("place_id", "date", "src_seq", "country_region", "sub_region_1", "sub_region_2",

@@ -196,6 +196,21 @@ def run_price_ema_20(spark: SparkSession, root: str) -> DataFrame:
     return price_ema(_prices(spark, root), 20)
 
 
+PRICE_EMA_20_SQL = f"""
+WITH RECURSIVE b AS (
+  SELECT ticker_symbol, day_date, close_value,
+         row_number() OVER (PARTITION BY ticker_symbol ORDER BY day_date) AS rn
+  FROM ({SQL_STOCK_BAR_DEDUP}) d WHERE close_value IS NOT NULL),
+e(ticker_symbol, rn, day_date, close_value, ema) AS (
+  SELECT ticker_symbol, rn, day_date, close_value, close_value FROM b WHERE rn = 1
+  UNION ALL
+  SELECT b.ticker_symbol, b.rn, b.day_date, b.close_value,
+         (CAST(2 AS DOUBLE) / 21) * b.close_value + (1 - CAST(2 AS DOUBLE) / 21) * e.ema
+  FROM e JOIN b ON b.ticker_symbol = e.ticker_symbol AND b.rn = e.rn + 1)
+SELECT ticker_symbol, day_date, close_value, ema AS ema_20 FROM e
+"""
+
+
 def volume_rank_by_month(prices: DataFrame, k: int = 10) -> DataFrame:
     """Per month, tickers ranked by total volume (ties share a rank); ranks up to ``k``."""
     totals = (stock_bar_dedup(prices).where(F.col("volume").isNotNull())

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from starloom.functions import epochs, rules
 from starloom.functions.rules import ticker_key
 from starloom.plans.mentions import SQL_TWEET_DEDUP, company_mentions_daily, tweet_dedup
-from starloom.plans.mobility import mobility_georgia_daily
-from starloom.plans.prices import daily_returns, stock_bar_dedup
+from starloom.plans.mobility import SQL_GEORGIA_DAILY, mobility_georgia_daily
+from starloom.plans.prices import SQL_STOCK_BAR_DEDUP, daily_returns, stock_bar_dedup
 from starloom.plans.sqlparts import SQL_COMPANY, SQL_UTC_DAY
 from starloom.sources.tables import (MOBILITY, STOCK_PRICES, TWEETS, WH_DIM_COMPANY, WH_FACT, read_table)
 
@@ -189,6 +189,26 @@ def run_company_daily_panel(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, MOBILITY))
 
 
+COMPANY_DAILY_PANEL_SQL = f"""
+WITH comp(CompanyID, Company, ticker) AS (VALUES (1, 'Apple', 'AAPL'), (2, 'Tesla', 'TSLA'),
+                                                 (3, 'Microsoft', 'MSFT'), (4, 'Google', 'GOOGL')),
+b AS (SELECT ticker_symbol, day_date, close_value FROM ({SQL_STOCK_BAR_DEDUP}) d WHERE close_value IS NOT NULL),
+r AS (SELECT ticker_symbol, day_date, close_value,
+             CASE WHEN lag(close_value) OVER w <> 0 THEN close_value / lag(close_value) OVER w - 1 END AS daily_return
+      FROM b WINDOW w AS (PARTITION BY ticker_symbol ORDER BY day_date)),
+t AS (SELECT {SQL_UTC_DAY} AS Date, {SQL_COMPANY} AS Company, Tone FROM tweets WHERE Date >= 0),
+c AS (SELECT Date, Company, count(*) AS mentions, count(*) FILTER (WHERE Tone = 'Positive') AS positive,
+             count(*) FILTER (WHERE Tone = 'Negative') AS negative FROM t GROUP BY 1, 2),
+g AS ({SQL_GEORGIA_DAILY})
+SELECT r.day_date AS Date, comp.CompanyID, r.close_value, r.daily_return,
+       coalesce(c.mentions, 0) AS mentions, coalesce(c.positive, 0) AS positive, coalesce(c.negative, 0) AS negative,
+       g.retail
+FROM comp JOIN r ON r.ticker_symbol = comp.ticker
+LEFT JOIN c ON c.Company = comp.Company AND c.Date = r.day_date
+LEFT JOIN g ON g.date = r.day_date
+"""
+
+
 def tweet_ticker_key(ticker: Column) -> Column:
     """Collector ticker as a ticker key: trimmed, upper-cased, leading '$' removed."""
     return F.regexp_replace(F.upper(F.trim(ticker)), r"^\$", "")

@@ -23,6 +23,7 @@ CASES = [
     (prices.run_stock_bar_key_check, prices.STOCK_BAR_KEY_CHECK_SQL),
     (prices.run_daily_returns, prices.DAILY_RETURNS_SQL),
     (prices.run_monthly_ohlc, prices.MONTHLY_OHLC_SQL),
+    (prices.run_price_ema_20, prices.PRICE_EMA_20_SQL),
     (prices.run_volume_rank_by_month, prices.VOLUME_RANK_BY_MONTH_SQL),
     (prices.run_missing_trading_days, prices.MISSING_TRADING_DAYS_SQL),
     (prices.run_price_bar_violations, prices.PRICE_BAR_VIOLATIONS_SQL),
@@ -31,6 +32,7 @@ CASES = [
     (mobility.run_mobility_trend_cleaning, mobility.MOBILITY_TREND_CLEANING_SQL),
     (mobility.run_mobility_series_long, mobility.MOBILITY_SERIES_LONG_SQL),
     (mobility.run_mobility_latest_revision, mobility.MOBILITY_LATEST_REVISION_SQL),
+    (mobility.run_mobility_impute_by_null_rate, mobility.MOBILITY_IMPUTE_BY_NULL_RATE_SQL),
     (mobility.run_mobility_georgia_daily, mobility.MOBILITY_GEORGIA_DAILY_SQL),
     (mobility.run_mobility_fill_by_place, mobility.MOBILITY_FILL_BY_PLACE_SQL),
     (mobility.run_mobility_rolling_7d, mobility.MOBILITY_ROLLING_7D_SQL),
@@ -58,6 +60,7 @@ CASES = [
     (reports.run_mobility_stock_correlation, reports.MOBILITY_STOCK_CORRELATION_SQL),
     (reports.run_mention_price_correlation, reports.MENTION_PRICE_CORRELATION_SQL),
     (reports.run_tweet_asof_close, reports.TWEET_ASOF_CLOSE_SQL),
+    (reports.run_company_daily_panel, reports.COMPANY_DAILY_PANEL_SQL),
     (reports.run_ticker_universe_overlap, reports.TICKER_UNIVERSE_OVERLAP_SQL),
     (loads.run_price_file_parse, loads.PRICE_FILE_PARSE_SQL),
     (loads.run_stock_staging_append, loads.STOCK_STAGING_APPEND_SQL),
