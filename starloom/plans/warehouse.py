@@ -304,21 +304,6 @@ def dim_mobility_upsert(current: DataFrame) -> DataFrame:
     return upsert(current.select(*DIM_MOBILITY_SCHEMA.names), mobility_types(current.sparkSession), ["MobilityType"])
 
 
-def run_dim_mobility_build(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    create_tables(wh)
-    wh.replace(DIM_MOBILITY, dim_mobility_upsert(wh.read(DIM_MOBILITY)), "dim-mobility")
-    wh.replace(DIM_MOBILITY, dim_mobility_upsert(wh.read(DIM_MOBILITY)), "dim-mobility-again")
-    return wh.read(DIM_MOBILITY)
-
-
-DIM_MOBILITY_BUILD_SQL = """
-SELECT * FROM (VALUES ('retail', 'Retail and Recreation Mobility'), ('transit', 'Transit Station Mobility'),
-                      ('residential', 'Residential Mobility'), ('workplaces', 'Workplaces Mobility'))
-  AS t(MobilityType, Description)
-"""
-
-
 def run_fact_scan(spark: SparkSession, root: str) -> DataFrame:
     """The stored fact table, read back whole."""
     return read_table(spark, root, WH_FACT).select(*FACT_COLUMNS)

@@ -49,7 +49,6 @@ CASES = [
     (warehouse.run_fact_primary_key_check, warehouse.FACT_PRIMARY_KEY_CHECK_SQL),
     (warehouse.run_star_schema_load, warehouse.STAR_SCHEMA_LOAD_SQL),
     (warehouse.run_star_load_restart, warehouse.STAR_LOAD_RESTART_SQL),
-    (warehouse.run_dim_mobility_build, warehouse.DIM_MOBILITY_BUILD_SQL),
     (warehouse.run_fact_scan, warehouse.FACT_SCAN_SQL),
     (reports.run_top_stock_days, reports.TOP_STOCK_DAYS_SQL),
     (reports.run_bottom_stock_days, reports.BOTTOM_STOCK_DAYS_SQL),

@@ -209,3 +209,11 @@ def test_ema_recursion(spark):
         ema = c if ema is None else a * c + (1 - a) * ema
         want.append(ema)
     assert got == pytest.approx(want, rel=1e-12)
+
+
+def test_mobility_types_upsert_is_idempotent(spark):
+    current = spark.createDataFrame([("retail", "old text"), ("parks", "Parks")], warehouse.DIM_MOBILITY_SCHEMA)
+    once = warehouse.dim_mobility_upsert(current)
+    twice = warehouse.dim_mobility_upsert(once)
+    want = {("parks", "Parks"), *warehouse.MOBILITY_TYPES}
+    assert {tuple(r) for r in once.collect()} == want == {tuple(r) for r in twice.collect()}
