@@ -14,13 +14,15 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when the session
-    names none (a local test session) is a private folder created and
-    registered, so that ``DataFrame.checkpoint`` and the jobs' scratch tables
-    have a home.
+    The folder comes from ``spark.checkpoint.dir``.  Only a local session
+    that names none gets a private folder, created and registered here; on a
+    cluster a machine-local folder would be invisible to the executors, so a
+    missing setting is an error there.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="starloom-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
