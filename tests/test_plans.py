@@ -40,3 +40,9 @@ def test_calendar_gaps_use_equi_joins(spark, sf001):
     for df in (prices.run_missing_trading_days(spark, sf001), mobility.run_mobility_missing_days(spark, sf001)):
         text = plan_text(df)
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_mention_report_reads_only_its_columns(spark, sf001):
+    text = plan_text(mentions.run_company_mentions_daily(spark, sf001))
+    schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert schema.startswith("struct<Date:bigint,Text:string>")
