@@ -200,11 +200,10 @@ def tweet_records(landing: DataFrame, prefix: str = TWEET_FILE_PREFIX,
     # quotes starts a record, and lines inside quotes continue it.
     lines = (lines.where(F.col("inside") | (F.col("text") != ""))
              .withColumn("starts", ~F.col("inside")))
-    # A record continues when the next physical line starts inside quotes.
-    continues = (lines.where(F.col("inside"))
-                 .select("file_name", (F.col("line_no") - 1).alias("line_no"), F.lit(True).alias("continued")))
-    lines = lines.join(continues, ["file_name", "line_no"], "left").withColumn(
-        "continued", F.coalesce(F.col("continued"), F.lit(False)))
+    # A record continues onto the next physical line when this line ends
+    # inside quotes: bit 1 of its code if it starts inside, else bit 0.
+    ends_inside = F.when(F.col("inside"), F.shiftright(F.col("fx"), 1)).otherwise(F.col("fx")).bitwiseAND(1) == 1
+    lines = lines.withColumn("continued", ends_inside)
     single = (lines.where(F.col("starts") & ~F.col("continued"))
               .select("file_name", "line_no", F.col("text").alias("raw")))
     spanning = _record_lines(lines.where(F.col("inside") | F.col("continued")))
