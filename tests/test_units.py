@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.functions import epochs, rules, tags
 from starloom.operators.checks import orphans, primary_key_violations
