@@ -88,9 +88,9 @@ class Warehouse:
         ``partition_by`` lays the version out in Hive-style partition folders.
         Returns True when a new version was written.
         """
-        if self.written_by(name, run):
-            return False
         versions = self._versions(name)
+        if any(v[1] == run and v[3] for v in versions):
+            return False
         number = versions[-1][0] + 1 if versions else 1
         writer = df.write.mode("errorifexists")
         if partition_by:
