@@ -216,3 +216,31 @@ def test_mobility_types_upsert_is_idempotent(spark):
     twice = warehouse.dim_mobility_upsert(once)
     want = {("parks", "Parks"), *warehouse.MOBILITY_TYPES}
     assert {tuple(r) for r in once.collect()} == want == {tuple(r) for r in twice.collect()}
+
+
+def test_impute_at_exactly_half_missing_forward_fills(spark):
+    rows = [(1, dt.date(2020, 3, 1), 5, None), (2, dt.date(2020, 3, 2), None, None),
+            (3, dt.date(2020, 3, 3), 7, None), (4, dt.date(2020, 3, 4), None, 1)]
+    df = spark.createDataFrame(rows, "src_seq long, date date, half long, mostly_null long")
+    got = {r.src_seq: (r.half, r.mostly_null) for r in
+           mobility.impute_by_null_rate(df, ["half", "mostly_null"], "date", "src_seq").collect()}
+    # 'half' is exactly 50% missing, so it is carried forward; 75% missing is zero-filled.
+    assert got == {1: (5, 0), 2: (5, 0), 3: (7, 0), 4: (7, 1)}
+
+
+def test_price_rules_on_built_rows(spark):
+    from starloom.plans.prices import price_bar_violations
+    schema = ("src_seq long, ticker_symbol string, day_date date, close_value double, volume long, "
+              "open_value double, high_value double, low_value double")
+    rows = [
+        (1, "AAPL", dt.date(2020, 3, 2), 10.0, 5, 10.0, 11.0, 9.0),      # clean Monday bar
+        (2, " ", dt.date(2020, 3, 7), 10.0, 0, 10.0, 11.0, 9.0),         # blank ticker, Saturday, zero volume
+        (3, "tsla ", dt.date(2020, 3, 3), 12.0, 5, 10.0, 9.0, 11.0),     # not clean, high below low, outside
+        (4, "XXXX.WHENISSUED", None, None, None, 1.0, 2.0, 0.5),          # too long, no day, no close
+    ]
+    got = {(r.src_seq, r.rule) for r in price_bar_violations(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {
+        (2, "null_ticker"), (2, "ticker_not_clean"), (2, "bad_volume"), (2, "non_trading_day"),
+        (3, "ticker_not_clean"), (3, "high_below_low"), (3, "outside_range"),
+        (4, "ticker_too_long"), (4, "null_day"), (4, "null_price"), (4, "bad_volume"),
+    }
