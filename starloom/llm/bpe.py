@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.llm.hashing import slices
 from starloom.llm.pretokens import ChunkCache, split
 
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 100_000
+DECODED_ROWS = 500
 NEVER = 1 << 62
 
 
@@ -87,7 +89,7 @@ class Vocabulary:
                     rank = ranks.get(a + b, NEVER)
                     if rank < a_until and rank <= b_until and rank != NEVER:
                         apart = False
-            if len(self.joins) > 2_000_000:
+            if len(self.joins) > 400_000:
                 self.joins.clear()
             self.joins[key] = apart
         return apart
@@ -261,11 +263,12 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks_path)
-        for batch in batches:
-            found = [encoder.encode(t or "") for t in batch.column(text).to_pylist()]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]).astype(np.int32)
-            flat = np.concatenate([np.empty(0, np.int32), *found])
-            yield _with_column(batch, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
+        for whole in batches:
+            for batch in slices(whole, text):
+                found = [encoder.encode(t or "") for t in batch.column(text).to_pylist()]
+                offsets = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]).astype(np.int32)
+                flat = np.concatenate([np.empty(0, np.int32), *found])
+                yield _with_column(batch, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
 
     return docs.mapInArrow(run, _added(docs.schema, ids, T.ArrayType(T.IntegerType())))
 
@@ -275,11 +278,14 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", data: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _vocabulary(ranks_path).tokens
-        for batch in batches:
-            column = batch.column(ids)
-            flat, bounds = column.values.to_numpy(), column.offsets.to_numpy()
-            found = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(bounds, bounds[1:])]
-            yield _with_column(batch, data, pa.array(found, pa.binary()))
+        for whole in batches:
+            for start in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(start, DECODED_ROWS)
+                column = batch.column(ids)
+                sizes = column.value_lengths().fill_null(0).to_numpy()
+                flat, bounds = column.flatten().to_numpy(), np.cumsum([0, *sizes])
+                found = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(bounds, bounds[1:])]
+                yield _with_column(batch, data, pa.array(found, pa.binary()))
 
     return docs.mapInArrow(run, _added(docs.schema, data, T.BinaryType()))
 

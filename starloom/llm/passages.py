@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starloom.llm.hashing import hasher, slices, text_bytes
+from starloom.session import materialize
 
 #: Perfect difference covers by period: the remainders that are anchors.
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
 WINDOW = 13
+NO_ID = -(1 << 63)
 #: Runs take the longest period that leaves at least so many words from an anchor on.
 LEAST_ANCHOR = 7
 
@@ -74,25 +76,43 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 wanted[begin[fits]] = True
             begin = np.flatnonzero(wanted)
             row = np.searchsorted(first, begin, side="right") - 1
-            keys = [pa.array(h.runs(x, window)[begin].view(np.int64)) for h, x in ((hasher(2), one), (hasher(3), two))]
+            keys = [pa.array(hasher(2).runs(one, window)[begin].view(np.int64)),
+                    pa.array(hasher(3).runs(two, window)[begin].astype(np.uint32).view(np.int32))]
             yield pa.RecordBatch.from_arrays(
                 [*keys, batch.column("doc_id").take(pa.array(row)), pa.array((begin - first[row]).astype(np.int32))],
                 ["one", "two", "doc_id", "start"])
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) with NO_ID for missing ids.
+
+    Every step joins this same table on an id that can't be null, so Spark
+    shuffles the texts once and reads them again for the others.
+    """
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+
+
+def exact_copies(texts: DataFrame) -> DataFrame:
+    """Ids of documents whose whole text an earlier document has."""
+    digests = texts.select("doc_id", F.sha1("text").alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return digests.join(first.where("first < last"), "digest").where("first < doc_id").select("doc_id")
+
+
+def repeated_windows(texts: DataFrame, copies: DataFrame, window: int = WINDOW) -> DataFrame:
     """Runs of ``window`` words that also start in a document with a smaller doc_id: (doc_id, starts).
 
-    ``docs`` has unique ``doc_id`` (long) and ``text``.  ``starts`` counts words from 0.
+    ``starts`` counts words from 0.  The documents listed in ``copies`` are
+    left out: what they hold, an earlier document has.
     """
-    texts = docs.select("doc_id", "text")
     same = Window.partitionBy("anchor")
-    shared = (texts.mapInArrow(lambda batches: _anchors(batches, window), "anchor long, doc_id long, position int")
-              .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
+    anchors = texts.join(copies, "doc_id", "left").where("copy is null").select("doc_id", "text").mapInArrow(
+        lambda batches: _anchors(batches, window), "anchor long, doc_id long, position int")
+    shared = (anchors.withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
               .where("low < high")
               .groupBy("doc_id").agg(F.collect_list("position").alias("anchors")))
-    windows = texts.join(shared, "doc_id").mapInArrow(
-        lambda batches: _windows(batches, window), "one long, two long, doc_id long, start int")
+    windows = (texts.join(shared, "doc_id", "left").where(F.size(F.coalesce("anchors", F.array())) > 0)
+               .mapInArrow(lambda batches: _windows(batches, window), "one long, two int, doc_id long, start int"))
     same = Window.partitionBy("one", "two")
     return (windows.withColumn("low", F.min("doc_id").over(same)).where("low < doc_id")
             .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
@@ -104,34 +124,42 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Returns (doc_id, words, n_words, n_removed, text): the kept words, how many
     there were and went, and the text without the removed words, with its own
     white space elsewhere.  All runs are judged on the texts as given.  Null and
-    empty texts have no words; a null text stays null.  A document without a
-    doc_id is never changed.
+    empty texts have no words; a null text stays null.  Documents without a
+    doc_id come before all others and are never changed.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [[], [], [], []]
-            starts = batch.column("starts").to_pylist()
-            for text, repeated in zip(batch.column("text").to_pylist(), starts):
-                data = (text or "").encode()
-                words = data.split()
-                kept, rest = words, text
-                if repeated:
-                    hit = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(hit, repeated, 1)
-                    np.add.at(hit, np.array(repeated) + window, -1)
-                    gone = np.cumsum(hit)[:-1] > 0
-                    kept = [w for w, g in zip(words, gone.tolist()) if not g]
-                    rest = _without(data, gone).decode()
-                for column, value in zip(columns, (b" ".join(kept), len(words), len(words) - len(kept), rest)):
-                    column.append(value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(columns[0], pa.binary()).cast(pa.string()),
-                 pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.string())],
-                ["doc_id", "words", "n_words", "n_removed", "text"])
-
-    joined = docs.select("doc_id", "text").join(repeated_windows(docs, window), "doc_id", "left")
-    return joined.mapInArrow(run, "doc_id long, words string, n_words long, n_removed long, text string")
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                columns = [[], [], [], []]
+                rows = zip(*(batch.column(n).to_pylist() for n in ("text", "starts", "copy")))
+                for text, repeated, copy in rows:
+                    data = (text or "").encode()
+                    words = data.split()
+                    if copy:
+                        repeated = range(len(words) - window + 1)
+                    kept, rest = words, text
+                    if repeated:
+                        hit = np.zeros(len(words) + 1, np.int64)
+                        np.add.at(hit, np.array(repeated), 1)
+                        np.add.at(hit, np.array(repeated) + window, -1)
+                        gone = np.cumsum(hit)[:-1] > 0
+                        kept = [w for w, g in zip(words, gone.tolist()) if not g]
+                        rest = _without(data, gone).decode()
+                    for column, value in zip(columns, (b" ".join(kept), len(words), len(words) - len(kept), rest)):
+                        column.append(value)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(columns[0], pa.binary()).cast(pa.string()),
+                     pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()),
+                     pa.array(columns[3], pa.string())],
+                    ["doc_id", "words", "n_words", "n_removed", "text"])
+
+    texts = _numbered(docs)
+    copies = materialize(exact_copies(texts), "exact-copies").withColumn("copy", F.lit(True))
+    joined = (texts.join(repeated_windows(texts, copies, window), "doc_id", "left").join(copies, "doc_id", "left")
+              .select("doc_id", "text", "starts", "copy"))
+    cut = joined.mapInArrow(run, "doc_id long, words string, n_words long, n_removed long, text string")
+    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def _without(data: bytes, gone: np.ndarray) -> bytes:
