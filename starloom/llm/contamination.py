@@ -80,7 +80,12 @@ def _looked_up(docs: DataFrame, index: DataFrame, phrases: DataFrame) -> DataFra
 
 
 def phrase_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Exact matches: (doc_id, matches), an array of (start, length, item_id) for each document with any."""
+    """Exact matches: (doc_id, n_words, matches), an array of (start, length, item_id) for each document looked up.
+
+    The array is empty where a rarest term occurs without its phrase.  The
+    result is written before it is filtered: a filter would otherwise move
+    below the step that splits the text, and split it anew for every place.
+    """
     def same(place: Column) -> Column:
         start, length = place["at"] - place["offset"], F.size(place["words"])
         return (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == place["words"])
@@ -88,8 +93,9 @@ def phrase_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame) -> Dat
     matches = F.transform(F.filter("places", same), lambda place: F.struct(
         (place["at"] - place["offset"]).alias("start"), F.size(place["words"]).alias("length"),
         place["item_id"].alias("item_id")))
-    return (_looked_up(docs, index, phrases).select("doc_id", matches.alias("matches"))
-            .where(F.size("matches") > 0))
+    found = _looked_up(docs, index, phrases).select(
+        "doc_id", F.size("words").alias("n_words"), matches.alias("matches"))
+    return materialize(found, "phrase-matches")
 
 
 def proximity_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame, within: int) -> DataFrame:
@@ -103,7 +109,8 @@ def proximity_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame, wit
         return F.size(F.array_except(place["words"], around)) == 0
 
     items = F.array_sort(F.array_distinct(F.transform(F.filter("places", close), lambda place: place["item_id"])))
-    return _looked_up(docs, index, phrases).select("doc_id", items.alias("items")).where(F.size("items") > 0)
+    found = _looked_up(docs, index, phrases).select("doc_id", F.size("words").alias("n_words"), items.alias("items"))
+    return materialize(found, "proximity-matches").where(F.size("items") > 0).select("doc_id", "items")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -119,12 +126,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     texts = docs.select("doc_id", "text")
     index = build_index(texts, vocabulary)
     covered = F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1)))
-    hits = phrase_matches(texts, index, phrases).select(
+    hits = phrase_matches(texts, index, phrases).where(F.size("matches") > 0).select(
         F.col("doc_id").alias("_id"), F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct("matches.item_id")).alias("item_ids"))
     lengths = index.where(F.col("term").isNull()).select("doc_id", F.col("position").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return lengths.join(materialize(hits, "benchmark-hits"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+    return lengths.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
