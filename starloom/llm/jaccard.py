@@ -177,6 +177,16 @@ def _postings(docs: DataFrame, words: int, threshold: Threshold, frequencies: np
     return docs.select("text").mapInArrow(run, "key long, set long, size int, reach int")
 
 
+def _with_partners(lists: DataFrame) -> DataFrame:
+    """The postings that have another one under their key to which size and reach allow a similar set."""
+    alike = lists.groupBy("key", "size", "reach").agg(F.count("*").alias("n"))
+    one, two = alike.alias("one"), alike.alias("two")
+    met = one.join(two, F.expr(
+        "one.key = two.key and one.size <= two.reach and two.size <= one.reach"
+        " and (one.n > 1 or one.size <> two.size or one.reach <> two.reach)"), "left_semi")
+    return lists.join(met.select("key", "size", "reach"), ["key", "size", "reach"], "left_semi")
+
+
 def _central_pairs(lists: DataFrame) -> DataFrame:
     """Pairs of each list's most central member, the one with the most room left, and the others."""
     centre = lists.groupBy("key").agg(F.max(F.struct(
@@ -213,33 +223,39 @@ def _remaining_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
             .select(F.least("set_one", "set_two").alias("a"), F.greatest("set_one", "set_two").alias("b")).distinct())
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, words: int, threshold: Threshold) -> DataFrame:
-    """The pairs (a, b) of classes that are similar, by their whole shingle sets.
-
-    ``texts`` has one text for each class: (set, text).
-    """
-    pairs = materialize(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+def _packed_sets(texts: DataFrame, words: int) -> DataFrame:
+    """(set, shingles): the sorted shingle hashes of each class by their upper 48 bits; ``texts`` has (set, text)."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                packed = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
+                packed = [s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in shingle_sets(batch.column("text"), words)]
                 yield pa.RecordBatch.from_arrays([batch.column("set"), pa.array(packed, pa.binary())], ["set", "shingles"])
 
+    return texts.select("set", "text").mapInArrow(run, "set long, shingles binary")
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    short = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 6)
+    whole = np.zeros((len(short), 8), np.uint8)
+    whole[:, 2:] = short
+    return whole.view(np.uint64).ravel()
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs (a, b) of classes that are similar, by their whole shingle sets."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                both = np.concatenate([x, y])
+                both = np.concatenate([_unpacked(left), _unpacked(right)])
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 kept.append(100 * common >= threshold.percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    sets = materialize(texts.join(wanted, "set").mapInArrow(pack, "set long, shingles binary"), "shingle-sets")
-    both = (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("left")), "a")
+    both = (materialize(pairs, "pairs").join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("right")), "b"))
     return materialize(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "similar")
 
@@ -258,12 +274,14 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     first = sets.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     postings = _postings(texts, words, threshold, shingle_frequencies(texts, words))
     together = Window.partitionBy("key")
-    lists = materialize(
+    shared = materialize(
         postings.withColumn("low", F.min("set").over(together)).withColumn("high", F.max("set").over(together))
-        .where("low < high").drop("low", "high").distinct(), "inverted-lists")
-    sources = first.join(texts, "doc_id").select("set", "text")
-    links = _similar(_central_pairs(lists), sources, words, threshold)
-    more = _similar(_remaining_pairs(lists, connected_components(links)), sources, words, threshold)
+        .where("low < high").drop("low", "high").distinct(), "shared-keys")
+    lists = materialize(_with_partners(shared), "inverted-lists")
+    listed = first.join(lists.select("set").distinct(), "set")
+    packed = materialize(_packed_sets(listed.join(texts, "doc_id"), words), "shingle-sets")
+    links = _similar(_central_pairs(lists), packed, threshold)
+    more = _similar(_remaining_pairs(lists, connected_components(links)), packed, threshold)
     components = materialize(connected_components(links.union(more)), "set-components")
     # Components are named by a class so far; name them by their smallest document.
     named = (first.join(components.withColumnRenamed("node", "set"), "set", "left")
