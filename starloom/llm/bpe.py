@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from starloom.llm.hashing import slices
 from starloom.llm.pretokens import ChunkCache, split
 
-CACHED_CHUNKS = 100_000
+CACHED_CHUNKS = 200_000
 DECODED_ROWS = 500
 NEVER = 1 << 62
 
