@@ -13,22 +13,25 @@ replaying every round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import materialize
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Label every node with the smallest node reachable from it.
 
     ``nodes`` has a column ``node``; ``memberships`` has ``group`` and
     ``node``.  Returns ``node, component, size``.  Each round propagates the
     smallest label through every group (two aggregations), so the number of
-    rounds follows the graph's diameter.
+    rounds follows the graph's diameter; it ends when no label changes.
     """
+    memberships = materialize(memberships.select("group", "node"), "memberships")
     labels = materialize(nodes.select("node", F.col("node").alias("label")), "components")
-    for _ in range(max_rounds):
+    while True:
         group_min = (memberships.join(labels, "node")
                      .groupBy("group").agg(F.min("label").alias("gl")))
         offered = (memberships.join(group_min, "group")
@@ -46,7 +49,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
 
 
 def weighted_pagerank(nodes: DataFrame, memberships: DataFrame, damping: float = 0.85,
-                      rel_tol: float = 1e-7, max_rounds: int = 5000, check_every: int = 10) -> DataFrame:
+                      rel_tol: float = 1e-7, check_every: int = 10) -> DataFrame:
     """Damped random-walk rank on the weighted graph induced by weighted groups.
 
     ``memberships`` has ``group``, ``node`` and ``weight`` (how many times
@@ -77,7 +80,7 @@ def weighted_pagerank(nodes: DataFrame, memberships: DataFrame, damping: float =
     out_weight = member.groupBy("node").agg(F.sum(F.col("weight") * (F.col("k") - 1)).cast("double").alias("W"))
     # Only linked nodes take part in the rounds; unlinked ones keep v = 1.
     state = materialize(out_weight.select("node", "W", F.lit(1.0).alias("v")), "pagerank")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         x = state.select("node", (F.col("v") / F.col("W")).alias("x"))
         s = member.join(x, "node").groupBy("group").agg(F.sum("x").alias("s"))
         inflow = (member.join(s, "group").join(x, "node")

@@ -24,6 +24,9 @@ VOLUME_REPORT_TICKERS: tuple[str, ...] = ("AMZN", "GOOG", "GOOGL", "TSLA")
 VALUE_COLUMNS = ("close_value", "volume", "open_value", "high_value", "low_value")
 
 
+EMA_CHUNK = 32
+
+
 def _prices(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, STOCK_PRICES)
 
@@ -174,22 +177,31 @@ FROM b GROUP BY 1, 2
 """
 
 
-def price_ema(prices: DataFrame, span: int = 20, horizon: int = 600) -> DataFrame:
+def price_ema(prices: DataFrame, span: int = 20) -> DataFrame:
     """Exponential moving average of close, ``alpha = 2 / (span + 1)``, per ticker.
 
-    The recursion ``ema = alpha * close + (1 - alpha) * previous ema`` (seeded
-    with the first close) is folded over the last ``horizon`` closes of the
-    ticker with a higher-order ``aggregate``, inside the JVM.  A close
-    ``horizon`` bars back weighs ``(1 - alpha) ** horizon`` (about 1e-26 for a
-    20-bar span), far below double precision, so the fold is exact to the last
-    bit that a double can hold while its cost per bar stays bounded.
+    The recursion ``ema = alpha * close + (1 - alpha) * previous ema`` starts
+    from the first close and runs over all bars.  It is folded inside chunks of
+    EMA_CHUNK bars, and the value at the end of each chunk is carried into the
+    next, so a bar costs one short list and one entry for each earlier chunk.
     """
     alpha = 2.0 / (span + 1)
-    w = Window.partitionBy("ticker_symbol").orderBy("day_date").rowsBetween(-horizon, Window.currentRow)
-    bars = _closes(prices).withColumn("_hist", F.collect_list("close_value").over(w))
-    ema = F.aggregate(F.slice("_hist", 2, horizon + 1), F.col("_hist")[0],
-                      lambda acc, x: F.lit(alpha) * x + F.lit(1 - alpha) * acc)
-    return bars.select("ticker_symbol", "day_date", "close_value", ema.alias(f"ema_{span}"))
+    keep = F.lit(1 - alpha)
+    by_day = Window.partitionBy("ticker_symbol").orderBy("day_date")
+    bars = (_closes(prices).withColumn("_bar", F.row_number().over(by_day) - 1)
+            .withColumn("_place", F.col("_bar") % EMA_CHUNK)
+            .withColumn("_chunk", (F.col("_bar") - F.col("_place")) / EMA_CHUNK)
+            .withColumn("_seed", F.first("close_value").over(by_day)))
+    so_far = Window.partitionBy("ticker_symbol", "_chunk").orderBy("day_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    bars = (bars.withColumn("_closes", F.collect_list("close_value").over(so_far))
+            .withColumn("_local", F.aggregate("_closes", F.lit(0.0), lambda acc, x: F.lit(alpha) * x + keep * acc)))
+    chunk_end = F.when(F.col("_place") == EMA_CHUNK - 1, F.col("_local"))
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.aggregate("_ends", F.col("_seed"), lambda acc, x: x + F.pow(keep, F.lit(EMA_CHUNK)) * acc)
+    ema = F.col("_local") + F.pow(keep, F.col("_place") + 1) * carried
+    return (bars.withColumn("_ends", F.collect_list(chunk_end).over(before))
+            .select("ticker_symbol", "day_date", "close_value", ema.alias(f"ema_{span}")))
 
 
 def run_price_ema_20(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,7 @@ are over small tables no matter how many tweets or bars arrive.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -454,13 +455,14 @@ def create_tables(wh: Warehouse) -> None:
 
 
 def star_schema_load(wh: Warehouse, tweets: DataFrame, prices: DataFrame, mobility: DataFrame,
-                     run: str = "load") -> LoadResult:
+                     run: str | None = None) -> LoadResult:
     """Load dimensions, then the fact, into ``wh``; safe to repeat and to resume.
 
-    Each table is replaced atomically.  A run that stops part-way and is
-    started again with the same ``run`` skips the tables it already wrote;
-    every step is an upsert, so repeating a finished load changes nothing.
+    Each table is replaced atomically.  Every call is a load of its own, so
+    changed sources reach the tables.  To resume a load that stopped part-way,
+    name it with ``run`` both times: tables it already wrote are then skipped.
     """
+    run = run or f"load-{uuid.uuid4().hex[:12]}"
     spark = tweets.sparkSession
     create_tables(wh)
     wh.replace(DIM_DATE, dim_date_upsert(wh.read(DIM_DATE), dim_date_build(tweets, prices)), run)
