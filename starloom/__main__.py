@@ -2,6 +2,7 @@
 
     python -m starloom list
     python -m starloom run monthly_ticker_mentions --data /data/raw --out /data/reports/monthly
+    python -m starloom run star_schema_load --data /data/raw --set warehouse=/data/warehouse --set mode=literal --show 20
 
 Jobs are the ``run_*`` functions of the plan modules.  The output is written
 as Parquet to a new path (an existing path is an error, so nothing is
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="new folder for the Parquet result")
     run.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job itself")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -46,9 +48,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     if not args.out and not args.show:
         parser.error("give --out or --show")
+    options = dict(item.partition("=")[::2] for item in args.set)
+    known = list(inspect.signature(available[args.job]).parameters)[2:]
+    if not set(options) <= set(known):
+        parser.error(f"{args.job} takes these options: {', '.join(known) or 'none'}")
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"starloom-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.data)
+    result = available[args.job](spark, args.data, **options)
     if args.show:
         result.show(args.show, truncate=False)
     else:

@@ -32,6 +32,12 @@ def in_range(seconds: Column, bounds: tuple[int, int]) -> Column:
     return (seconds >= F.lit(lo)) & (seconds < F.lit(hi))
 
 
+def in_days(day: Column, bounds: tuple[int, int]) -> Column:
+    """Whether a DATE is one of the UTC days that the epoch range covers."""
+    first, last = (dt.date(1970, 1, 1) + dt.timedelta(seconds=s) for s in (bounds[0], bounds[1] - 1))
+    return day.between(F.lit(first), F.lit(last))
+
+
 def utc_day(seconds: Column) -> Column:
     """UTC calendar day of an epoch second; null for null or negative input."""
     return F.when(seconds >= 0, F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int")))
@@ -42,11 +48,6 @@ def utc_month(seconds: Column) -> Column:
     return F.date_format(utc_day(seconds), "yyyy-MM")
 
 
-def utc_hour(seconds: Column) -> Column:
-    """Event-time timestamp of an epoch second, for hourly windows."""
-    return F.when(seconds >= 0, F.timestamp_seconds(seconds))
-
-
 def month_of(day: Column) -> Column:
     """``yyyy-MM`` of a DATE column."""
     return F.date_format(day, "yyyy-MM")

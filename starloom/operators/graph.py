@@ -49,7 +49,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(nodes: DataFrame, memberships: DataFrame, damping: float = 0.85,
-                      rel_tol: float = 1e-7, check_every: int = 10) -> DataFrame:
+                      rel_tol: float = 1e-7, check_every: int = 5) -> DataFrame:
     """Damped random-walk rank on the weighted graph induced by weighted groups.
 
     ``memberships`` has ``group``, ``node`` and ``weight`` (how many times
@@ -67,6 +67,10 @@ def weighted_pagerank(nodes: DataFrame, memberships: DataFrame, damping: float =
     ``weight(g) * (s(g) - x(v))`` with ``x = v / W`` and ``s(g)`` the sum of
     ``x`` over g's members -- computed per group, never per pair.
 
+    Links have no direction, so all eigenvalues of ``A`` are real and within
+    -1 and 1.  That allows Chebyshev steps, which also use the state before
+    the last one and need about a quarter of the plain iteration's rounds.
+
     The map contracts by ``damping`` in L1 and every ``v`` is at least 1, so
     once the L1 change ``delta`` of a round satisfies
     ``2 * delta * damping / (1 - damping) <= rel_tol`` every rank is within
@@ -79,21 +83,25 @@ def weighted_pagerank(nodes: DataFrame, memberships: DataFrame, damping: float =
     member = materialize(memberships.join(sizes, "group").select("group", "node", "weight", "k"), "pagerank")
     out_weight = member.groupBy("node").agg(F.sum(F.col("weight") * (F.col("k") - 1)).cast("double").alias("W"))
     # Only linked nodes take part in the rounds; unlinked ones keep v = 1.
-    state = materialize(out_weight.select("node", "W", F.lit(1.0).alias("v")), "pagerank")
+    state = materialize(out_weight.select("node", "W", F.lit(1.0).alias("v"), F.lit(0.0).alias("before")), "pagerank")
+    stretch = 1.0
     for round_no in count(1):
         x = state.select("node", (F.col("v") / F.col("W")).alias("x"))
         s = member.join(x, "node").groupBy("group").agg(F.sum("x").alias("s"))
         inflow = (member.join(s, "group").join(x, "node")
                   .groupBy("node").agg(F.sum(F.col("weight") * (F.col("s") - F.col("x"))).alias("inflow")))
         fresh = materialize(state.join(inflow, "node", "left").select(
-            "node", "W", "v", (F.lit(1.0) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("next")),
-            "pagerank")
-        # Each round's state is written out, which keeps every plan small.
-        state = fresh.select("node", "W", F.col("next").alias("v"))
+            "node", "W", "v", "before",
+            (F.lit(1.0) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("next")), "pagerank")
         if round_no % check_every == 0:
             delta = fresh.agg(F.sum(F.abs(F.col("next") - F.col("v")))).first()[0]
             if delta is None or 2.0 * delta * damping / (1.0 - damping) <= rel_tol:
+                state = fresh.select("node", "W", F.col("next").alias("v"))
                 break
+        # Each round's state is written out, which keeps every plan small.
+        step = F.col("before") + F.lit(stretch) * (F.col("next") - F.col("before"))
+        state = fresh.select("node", "W", step.alias("v"), F.col("v").alias("before"))
+        stretch = 1 / (1 - damping ** 2 * (1 / 2 if round_no == 1 else stretch / 4))
     unlinked = n_nodes - state.count()
     total = (state.agg(F.sum("v")).first()[0] or 0.0) + unlinked
     return (nodes.select("node").join(state, "node", "left")

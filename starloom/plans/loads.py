@@ -8,7 +8,9 @@ rewrites (or copies) what is already there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +18,9 @@ from starloom.functions import epochs
 from starloom.operators.merge import sequential_ids
 from starloom.plans.mentions import distinct_tweet_tickers, monthly_ticker_mentions
 from starloom.plans.prices import top_monthly_volume
-from starloom.session import scratch_path
+from starloom.session import materialize, scratch_path
 from starloom.sources import landing
+from starloom.sources.csvfiles import read_price_csv
 from starloom.sources.tables import LANDING_LINES, STOCK_PRICES, TWEETS, read_table
 from starloom.sources.warehouse import Warehouse
 
@@ -65,61 +68,73 @@ def run_tweet_file_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_tweet_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return landing.rejected_tweet_records(landing.tweet_records(_landing(spark, root)))
+    """The tweet records that cannot be loaded, read back from the quarantine table they are written to."""
+    return materialize(landing.rejected_tweet_records(landing.tweet_records(_landing(spark, root))), "tweet-quarantine")
 
 
 # --- Staging appends ----------------------------------------------------------------------------
 
 class StagingTable:
-    """A keyless append-only table: base rows plus appended batch folders.
+    """A keyless append-only table: base rows plus appended batches.
 
     ``base`` is the table as it stands (any DataFrame); appended batches are
-    written under ``location`` and read back with it.
+    written under ``location`` and read back with it, also by later sessions.
     """
 
     def __init__(self, spark: SparkSession, base: DataFrame, location: str):
-        self.spark = spark
         self.base = base
         self.store = Warehouse(spark, location)
 
     def read(self) -> DataFrame:
-        out = self.base
-        for name in self.store.children():
-            if self.store.exists(name):
-                out = out.unionByName(self.store.read(name).select(*self.base.columns))
-        return out
+        return self.base.unionByName(self.store.read_appended("rows", self.base.schema))
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Append ``rows``.
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Append ``rows`` as batch ``batch``; a batch already committed is not written twice."""
-        self.store.replace(batch, rows.select(*self.base.columns), "append")
+        Every call adds them again, unless it names a ``batch`` that was
+        committed before: so a load that stopped can be resumed.
+        """
+        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.base.schema))
+        self.store.append("rows", typed, batch or uuid.uuid4().hex)
 
 
-def number_new_prices(staged: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Give parsed price rows ``src_seq`` values after every staged one, in (file, line) order."""
+def number_new_prices(staged: DataFrame, parsed: DataFrame, chunk: Column | None = None,
+                      order: str = "line_no") -> DataFrame:
+    """Give parsed price rows ``src_seq`` values after every staged one, in order of file, ``chunk`` and ``order``."""
     top = staged.agg(F.coalesce(F.max("src_seq"), F.lit(0)).alias("m")).first()["m"]
     # Buckets are (file, chunk of lines), so one large file is numbered by many tasks.
-    bucket = F.struct(F.col("file_name").alias("f"),
-                      F.floor(F.col("line_no") / F.lit(landing.LINES_PER_CHUNK)).alias("c"))
-    numbered = sequential_ids(parsed.withColumn("_bucket", bucket), ["line_no"], "_bucket",
+    if chunk is None:
+        chunk = F.floor(F.col("line_no") / F.lit(landing.LINES_PER_CHUNK))
+    bucket = F.struct(F.col("file_name").alias("f"), chunk.alias("c"))
+    numbered = sequential_ids(parsed.withColumn("_bucket", bucket), [order], "_bucket",
                               start=int(top) + 1, id_col="src_seq")
     return numbered.select(*STAGING_PRICE_COLUMNS)
 
 
 def stock_staging_append(spark: SparkSession, staging: StagingTable, landing_lines: DataFrame,
-                         batch: str) -> DataFrame:
+                         batch: str | None = None) -> DataFrame:
     """Parse the landed price files and append them to the staging table (no deduplication)."""
     parsed = landing.parse_price_files(landing_lines)
     staging.append(number_new_prices(staging.read(), parsed), batch)
     return staging.read()
 
 
-def _price_staging(spark: SparkSession, root: str) -> StagingTable:
+def _price_staging(spark: SparkSession, root: str, staging: str | None) -> StagingTable:
     return StagingTable(spark, read_table(spark, root, STOCK_PRICES).select(*STAGING_PRICE_COLUMNS),
-                        scratch_path(spark, "stock-staging"))
+                        staging or scratch_path(spark, "stock-staging"))
 
 
-def run_stock_staging_append(spark: SparkSession, root: str) -> DataFrame:
-    return stock_staging_append(spark, _price_staging(spark, root), _landing(spark, root), "load-1")
+def run_stock_staging_append(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
+    """Append the landed price files to the staging table; another run on the same ``staging`` folder adds them again."""
+    return stock_staging_append(spark, _price_staging(spark, root, staging), _landing(spark, root))
+
+
+def append_price_folder(staging: StagingTable, folder: str, batch: str | None = None) -> DataFrame:
+    """Append the company-value CSV files in ``folder`` to the staging table and return it."""
+    # Written first, so that the places of the lines are drawn once.
+    parsed = materialize(read_price_csv(staging.base.sparkSession, folder), "price-files")
+    staging.append(number_new_prices(staging.read(), parsed, F.col("block"), "place"), batch)
+    return staging.read()
 
 
 STOCK_STAGING_APPEND_SQL = f"""
@@ -132,13 +147,13 @@ SELECT (SELECT max(src_seq) FROM stock_prices) + row_number() OVER (ORDER BY fil
 
 
 def stock_csv_load_volume_report(spark: SparkSession, staging: StagingTable, landing_lines: DataFrame,
-                                 batch: str = "load-1") -> DataFrame:
+                                 batch: str | None = None) -> DataFrame:
     """Load the landed price files into staging, then rank ticker-months by volume."""
     return top_monthly_volume(stock_staging_append(spark, staging, landing_lines, batch))
 
 
-def run_stock_csv_load_volume_report(spark: SparkSession, root: str) -> DataFrame:
-    return stock_csv_load_volume_report(spark, _price_staging(spark, root), _landing(spark, root))
+def run_stock_csv_load_volume_report(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
+    return stock_csv_load_volume_report(spark, _price_staging(spark, root, staging), _landing(spark, root))
 
 
 STOCK_CSV_LOAD_VOLUME_REPORT_SQL = f"""
@@ -154,38 +169,42 @@ LIMIT 50
 
 
 class TweetLoad:
-    """Outputs of a tweet file load: the staging table, rejected records and reports."""
+    """Outputs of a tweet file load: the staging table, all records rejected so far and reports."""
 
-    def __init__(self, staged: DataFrame, rejected: DataFrame):
+    def __init__(self, staged: DataFrame, rejected: DataFrame, distinct_tickers: DataFrame):
         self.staged = staged
         self.rejected = rejected
+        self.distinct_tickers = distinct_tickers
 
     @property
     def monthly_mentions(self) -> DataFrame:
         return monthly_ticker_mentions(self.staged)
 
-    @property
-    def distinct_tickers(self) -> DataFrame:
-        return distinct_tweet_tickers(self.staged)
 
+def tweet_csv_load(spark: SparkSession, staging: StagingTable, landing_lines: DataFrame, batch: str | None,
+                   outputs: Warehouse) -> TweetLoad:
+    """Load tweet exports by position and list the tickers staged.
 
-def tweet_csv_load(spark: SparkSession, staging: StagingTable, landing_lines: DataFrame, batch: str,
-                   quarantine: Warehouse) -> TweetLoad:
-    """Load tweet exports by position: accepted records to staging, the rest to quarantine."""
+    Accepted records are appended to staging, the others to table
+    ``tweet_quarantine`` of ``outputs``; both keep what earlier loads added.
+    """
+    batch = batch or uuid.uuid4().hex
     records = landing.tweet_records(landing_lines).persist()
     try:
         staging.append(landing.bind_tweet_records(records).select(*TWEET_COLUMN_NAMES), batch)
-        quarantine.replace("tweet_quarantine", landing.rejected_tweet_records(records), batch)
+        outputs.append("tweet_quarantine", landing.rejected_tweet_records(records), batch)
     finally:
         records.unpersist()
-    return TweetLoad(staging.read(), quarantine.read("tweet_quarantine"))
+    outputs.replace("distinct_tickers", distinct_tweet_tickers(staging.read()), batch)
+    return TweetLoad(staging.read(), outputs.read_appended("tweet_quarantine", landing.REJECTED_SCHEMA),
+                     outputs.read("distinct_tickers"))
 
 
 def run_tweet_csv_load_monthly_mentions(spark: SparkSession, root: str) -> DataFrame:
     staging = StagingTable(spark, read_table(spark, root, TWEETS).select(*TWEET_COLUMN_NAMES),
                            scratch_path(spark, "tweet-staging"))
-    quarantine = Warehouse(spark, scratch_path(spark, "tweet-quarantine"))
-    return tweet_csv_load(spark, staging, _landing(spark, root), "load-1", quarantine).monthly_mentions
+    outputs = Warehouse(spark, scratch_path(spark, "tweet-load"))
+    return tweet_csv_load(spark, staging, _landing(spark, root), None, outputs).monthly_mentions
 
 
 # --- Partitioned folder write -----------------------------------------------------------------

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.fill import fill_constant, fill_forward_global, fill_forward_within
 from starloom.operators.latest import last_non_null_per_key, latest_per_key
+from starloom.session import scratch_path
 from starloom.sources.tables import ALL_MOBILITY_MEASURES, MOBILITY, MOBILITY_MEASURES, RETAIL, read_table
+from starloom.sources.warehouse import Warehouse
 
 DEFAULT_COUNTRY = "United States"
 DEFAULT_REGION = "Georgia"
@@ -136,8 +138,18 @@ def clean_mobility_trends(mobility: DataFrame, country: str = DEFAULT_COUNTRY, r
     return CleanedMobility(profile, cleaned.orderBy("date", "src_seq"))
 
 
+def store_cleaned_mobility(result: CleanedMobility, store: Warehouse, run: str) -> DataFrame:
+    """Write the tables ``profile``, ``cleaned`` and ``series`` of a cleaning job and return the cleaned rows."""
+    store.replace("profile", result.profile, run)
+    store.replace("cleaned", result.cleaned, run)
+    cleaned = store.read("cleaned")
+    store.replace("series", mobility_series(cleaned), run)
+    return cleaned.orderBy("date", "src_seq")
+
+
 def run_mobility_trend_cleaning(spark: SparkSession, root: str) -> DataFrame:
-    return clean_mobility_trends(_mobility(spark, root)).cleaned
+    store = Warehouse(spark, scratch_path(spark, "mobility-cleaning"))
+    return store_cleaned_mobility(clean_mobility_trends(_mobility(spark, root)), store, "clean")
 
 
 def _sql_fill(col: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starloom.plans.mentions import tweet_dedup
 from starloom.plans.mobility import mobility_latest_revision
 from starloom.plans.reports import company_daily_panel
-from starloom.session import scratch_path
+from starloom.session import materialize, scratch_path
 from starloom.sources.tables import ALL_MOBILITY_MEASURES, MOBILITY, STOCK_PRICES, TWEETS, read_table
 
 
@@ -34,6 +34,13 @@ class ModelRun:
         self.path = path
 
 
+def _save(model: PipelineModel, metrics: dict, path: str, spark: SparkSession) -> None:
+    """Write the model to ``path`` and its figures, one row, to ``<path>-metrics``."""
+    model.write().save(path)
+    columns = ", ".join(f"{name} {'long' if isinstance(value, int) else 'double'}" for name, value in metrics.items())
+    spark.createDataFrame([tuple(metrics.values())], columns).write.parquet(f"{path}-metrics")
+
+
 # --- Tone from text -------------------------------------------------------------------------
 
 def tone_pipeline(seed: int = 42) -> Pipeline:
@@ -52,13 +59,14 @@ def tone_pipeline(seed: int = 42) -> Pipeline:
 def tone_classifier(tweets: DataFrame, seed: int = 42, model_path: str | None = None) -> ModelRun:
     """Learn tone from text on tweets whose ID is not a multiple of 5; predict the others."""
     rows = tweet_dedup(tweets).where(F.col("Tone").isNotNull() & F.col("Text").isNotNull()).select("ID", "Text", "Tone")
+    rows = materialize(rows, "tone-rows")  # every fitting stage reads them again
     test_rows = F.col("ID") % 5 == 0
     train, test = rows.where(~test_rows), rows.where(test_rows)
     model = tone_pipeline(seed).fit(train)
     labels = model.stages[0].labels
     scored = model.transform(test)
     to_tone = IndexToString(inputCol="prediction", outputCol="predicted_tone", labels=labels)
-    predictions = to_tone.transform(scored).select("ID", "predicted_tone", "Tone")
+    predictions = materialize(to_tone.transform(scored).select("ID", "predicted_tone", "Tone"), "tone-predictions")
     stats = predictions.agg(F.avg((F.col("predicted_tone") == F.col("Tone")).cast("double")).alias("accuracy"),
                             F.count(F.lit(1)).alias("n")).first()
     majority = train.groupBy("Tone").count().orderBy(F.desc("count")).first()
@@ -66,7 +74,7 @@ def tone_classifier(tweets: DataFrame, seed: int = 42, model_path: str | None =
     metrics = {"accuracy": stats["accuracy"], "test_rows": stats["n"],
                "majority_share": (majority["count"] / total) if total else None}
     if model_path:
-        model.write().save(model_path)
+        _save(model, metrics, model_path, tweets.sparkSession)
     return ModelRun(model, predictions.select("ID", "predicted_tone"), metrics, model_path)
 
 
@@ -100,7 +108,7 @@ def direction_features(panel: DataFrame) -> DataFrame:
 def next_day_direction_model(tweets: DataFrame, prices: DataFrame, mobility: DataFrame,
                              split: dt.date = DIRECTION_SPLIT, model_path: str | None = None) -> ModelRun:
     """Logistic model of next-day close direction, trained before ``split`` and tested after it."""
-    data = direction_features(company_daily_panel(tweets, prices, mobility))
+    data = materialize(direction_features(company_daily_panel(tweets, prices, mobility)), "direction-features")
     inputs = ["log_mentions", "positive_share", "negative_share", "retail", "retail_missing", "daily_return"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
@@ -115,7 +123,7 @@ def next_day_direction_model(tweets: DataFrame, prices: DataFrame, mobility: Dat
                                 vector_to_array("probability")[1].alias("p_rise"))
     acc = predictions.agg(F.avg((F.col("rose") == F.col("predicted_rise")).cast("double"))).first()[0]
     if model_path:
-        model.write().save(model_path)
+        _save(model, {"accuracy": acc}, model_path, tweets.sparkSession)
     return ModelRun(model, predictions, {"accuracy": acc}, model_path)
 
 

@@ -16,7 +16,9 @@ from starloom.functions import epochs
 from starloom.functions.rules import ticker_key
 from starloom.operators.checks import primary_key_violations
 from starloom.operators.latest import latest_per_key
+from starloom.session import scratch_path
 from starloom.sources.tables import STOCK_PRICES, read_table
+from starloom.sources.warehouse import Warehouse
 
 # Tickers of the monthly volume report.
 VOLUME_REPORT_TICKERS: tuple[str, ...] = ("AMZN", "GOOG", "GOOGL", "TSLA")
@@ -312,8 +314,16 @@ def split_clean_prices(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (tagged.where(F.size("rules") == 0).drop("rules"), tagged.where(F.size("rules") > 0))
 
 
+def quarantine_prices(prices: DataFrame, store: Warehouse, run: str) -> DataFrame:
+    """Write rows that break a rule to table ``price_quarantine`` and the others to ``clean_prices``; list what is broken."""
+    clean, broken = split_clean_prices(prices)
+    store.replace("clean_prices", clean, run)
+    store.replace("price_quarantine", broken, run)
+    return store.read("price_quarantine").select("src_seq", F.explode("rules").alias("rule"))
+
+
 def run_price_bar_violations(spark: SparkSession, root: str) -> DataFrame:
-    return price_bar_violations(_prices(spark, root))
+    return quarantine_prices(_prices(spark, root), Warehouse(spark, scratch_path(spark, "price-check")), "check")
 
 
 PRICE_BAR_VIOLATIONS_SQL = """

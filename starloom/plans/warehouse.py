@@ -37,7 +37,7 @@ from starloom.operators.latest import last_non_null_per_key
 from starloom.operators.merge import assert_unique_keys, sequential_ids, upsert
 from starloom.plans.mobility import mobility_georgia_daily
 from starloom.plans.sqlparts import SQL_COMPANY, SQL_COMPANY_ID, SQL_UTC_DAY
-from starloom.session import scratch_path
+from starloom.session import materialize, scratch_path
 from starloom.sources.tables import (MOBILITY, RETAIL, STOCK_PRICES, TWEETS, WH_DIM_COMPANY, WH_DIM_DATE,
                                      WH_FACT, read_table)
 from starloom.sources.warehouse import Warehouse
@@ -46,6 +46,7 @@ DIM_COMPANY = "dim_company"
 DIM_DATE = "dim_date"
 DIM_MOBILITY = "dim_mobility"
 FACT = "fact_performance"
+KEY_REPORT = "key_report"
 
 DIM_COMPANY_SCHEMA = T.StructType([
     T.StructField("CompanyID", T.IntegerType(), False),
@@ -109,12 +110,19 @@ def company_day_closes(prices: DataFrame) -> DataFrame:
 
 def fact_keyed_build(tweets: DataFrame, prices: DataFrame, mobility: DataFrame) -> DataFrame:
     """Facts where a company's own close, its mentions and the day's mobility all exist."""
-    mentions = company_day_mentions(tweets)
-    closes = company_day_closes(prices)
-    trend = mobility_georgia_daily(mobility).select(F.col("date").alias("Date"),
-                                                    F.col("retail").cast("double").alias("MobilityTrend"))
-    return (mentions.join(closes, list(FACT_KEYS)).join(trend, "Date")
-            .select(*FACT_COLUMNS))
+    return (company_day_mentions(tweets).join(company_day_closes(fact_days(prices, "day_date")), list(FACT_KEYS))
+            .join(day_trends(mobility), "Date").select(*FACT_COLUMNS))
+
+
+def fact_days(rows: DataFrame, day: str) -> DataFrame:
+    """The rows of the days that facts are built for; the range reaches the scan."""
+    return rows.where(epochs.in_days(F.col(day), epochs.MARCH_APRIL_2020))
+
+
+def day_trends(mobility: DataFrame) -> DataFrame:
+    """(Date, MobilityTrend) of the days that facts are built for."""
+    return mobility_georgia_daily(fact_days(mobility, "date")).select(
+        F.col("date").alias("Date"), F.col("retail").cast("double").alias("MobilityTrend"))
 
 
 def run_fact_keyed_build(spark: SparkSession, root: str) -> DataFrame:
@@ -162,11 +170,9 @@ def fact_literal_load(tweets: DataFrame, prices: DataFrame, mobility: DataFrame)
               .withColumn("Date", epochs.utc_day(F.col("sec"))))
     last_group = (groups.groupBy("Date", "CompanyID")
                   .agg(F.max_by("n", "sec").cast("int").alias("SocialMentions")))
-    last_close = (last_non_null_per_key(prices, ["day_date"], "close_value", "src_seq")
+    last_close = (last_non_null_per_key(fact_days(prices, "day_date"), ["day_date"], "close_value", "src_seq")
                   .select(F.col("day_date").alias("Date"), F.col("close_value").alias("StockPerformance")))
-    last_trend = mobility_georgia_daily(mobility).select(F.col("date").alias("Date"),
-                                                         F.col("retail").cast("double").alias("MobilityTrend"))
-    return (last_group.join(last_close, "Date").join(last_trend, "Date")
+    return (last_group.join(last_close, "Date").join(day_trends(mobility), "Date")
             .select(F.col("Date"), F.col("CompanyID").cast("int"), "StockPerformance", "SocialMentions",
                     "MobilityTrend"))
 
@@ -319,7 +325,11 @@ FACT_MERGE_WINDOW = (dt.date(2020, 3, 16), dt.date(2020, 4, 15))
 
 
 def fact_merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a fact batch; a batch repeating a key is an error."""
+    """Upsert a fact batch; a batch repeating a key is an error.
+
+    The batch is small and used three times, so it is written once first.
+    """
+    batch = materialize(batch, "fact-batch")
     assert_unique_keys(batch, FACT_KEYS)
     return upsert(current.select(*FACT_COLUMNS), batch.select(*FACT_COLUMNS), list(FACT_KEYS))
 
@@ -443,8 +453,7 @@ class LoadResult:
 
     @property
     def checks(self) -> DataFrame:
-        wh = self.warehouse
-        return key_report(wh.read(DIM_COMPANY), wh.read(DIM_DATE), wh.read(DIM_MOBILITY), wh.read(FACT))
+        return self.warehouse.read(KEY_REPORT)
 
 
 def create_tables(wh: Warehouse) -> None:
@@ -455,20 +464,23 @@ def create_tables(wh: Warehouse) -> None:
 
 
 def star_schema_load(wh: Warehouse, tweets: DataFrame, prices: DataFrame, mobility: DataFrame,
-                     run: str | None = None) -> LoadResult:
-    """Load dimensions, then the fact, into ``wh``; safe to repeat and to resume.
+                     run: str | None = None, mode: str = "keyed") -> LoadResult:
+    """Load dimensions, then the fact, into ``wh``, and report the keys of all tables; safe to repeat and to resume.
 
-    Each table is replaced atomically.  Every call is a load of its own, so
-    changed sources reach the tables.  To resume a load that stopped part-way,
-    name it with ``run`` both times: tables it already wrote are then skipped.
+    ``mode`` picks the fact build, ``keyed`` or ``literal``.  Each table is
+    replaced atomically.  Every call is a load of its own, so changed sources
+    reach the tables.  To resume a load that stopped part-way, name it with
+    ``run`` both times: tables it already wrote are then skipped.
     """
+    build = {"keyed": fact_keyed_build, "literal": fact_literal_load}[mode]
     run = run or f"load-{uuid.uuid4().hex[:12]}"
-    spark = tweets.sparkSession
     create_tables(wh)
     wh.replace(DIM_DATE, dim_date_upsert(wh.read(DIM_DATE), dim_date_build(tweets, prices)), run)
     wh.replace(DIM_MOBILITY, dim_mobility_upsert(wh.read(DIM_MOBILITY)), run)
     wh.replace(DIM_COMPANY, seed_companies(wh.read(DIM_COMPANY)), run)
-    wh.replace(FACT, fact_merge(wh.read(FACT), fact_keyed_build(tweets, prices, mobility)), run)
+    if not wh.written_by(FACT, run):
+        wh.replace(FACT, fact_merge(wh.read(FACT), build(tweets, prices, mobility)), run)
+    wh.replace(KEY_REPORT, key_report(*map(wh.read, (DIM_COMPANY, DIM_DATE, DIM_MOBILITY, FACT))), run)
     return LoadResult(wh)
 
 
@@ -483,10 +495,16 @@ def seeded_warehouse(spark: SparkSession, root: str, on_write: Callable[[str], N
     return Warehouse(spark, wh.root, on_write)
 
 
-def run_star_schema_load(spark: SparkSession, root: str) -> DataFrame:
-    wh = seeded_warehouse(spark, root)
+def run_star_schema_load(spark: SparkSession, root: str, warehouse: str | None = None,
+                         mode: str = "keyed") -> DataFrame:
+    """Load the warehouse in folder ``warehouse`` and return its fact table.
+
+    The first load of a folder takes over the current tables of ``root``;
+    later ones update what is there.  Without a folder a new one is used.
+    """
+    wh = seeded_warehouse(spark, root, location=warehouse)
     return star_schema_load(wh, read_table(spark, root, TWEETS), read_table(spark, root, STOCK_PRICES),
-                            read_table(spark, root, MOBILITY)).fact
+                            read_table(spark, root, MOBILITY), mode=mode).fact
 
 
 STAR_SCHEMA_LOAD_SQL = f"""

@@ -12,22 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.sources.landing import PRICE_COLUMNS, TWEET_COLUMNS, typed
-
-_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "double": T.DoubleType(),
-          "date": T.DateType()}
+from starloom.sources.landing import TWEET_COLUMNS, bind_price_fields, typed
 
 
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Company-value files bound by header name; unknown columns ignored, bad values null."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for name, type_name in PRICE_COLUMNS:
-        value = F.trim(F.col(name)) if name in present and name != "ticker_symbol" else (
-            F.col(name) if name in present else F.lit(None).cast("string"))
-        cols.append(typed(value, type_name).alias(name))
-    return raw.select(*cols)
+    """Company-value files, each bound by the names in its own header; unknown columns ignored, bad values null.
+
+    Besides the price columns there are ``file_name``, ``block`` and
+    ``place``, which together give the order of the lines.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("text"))
+    # One small row per file: the first line of its first block.
+    headers = lines.where("block = 0").groupBy("file_name").agg(F.min_by("text", "place").alias("first_line"))
+    rows = (lines.join(headers, "file_name").where("text <> first_line and text <> ''")
+            .withColumn("header", F.split("first_line", ",")).withColumn("fields", F.split("text", ",")))
+    return bind_price_fields(rows, ("file_name", "block", "place"))
 
 
 def tweet_csv_schema() -> T.StructType:

@@ -90,16 +90,43 @@ def parse_price_files(landing: DataFrame, prefix: str = PRICE_FILE_PREFIX) -> Da
                .select("file_name", F.split(F.col("text"), ",").alias("header")))
     body = (lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
             .select("file_name", "line_no", F.split(F.col("text"), ",").alias("fields")))
-    joined = body.join(headers, "file_name", "inner")
-    cols = [F.col("file_name"), F.col("line_no")]
+    return bind_price_fields(body.join(headers, "file_name", "inner"))
+
+
+def bind_price_fields(rows: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Columns ``keep`` and the typed price columns of rows that hold their ``fields`` and their file's ``header``."""
+    cols = [F.col(name) for name in keep]
     for name, type_name in PRICE_COLUMNS:
         pos = F.array_position(F.transform("header", lambda h: F.trim(h)), name)
         raw = F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))
         cols.append(typed(raw, type_name).alias(name))
-    return joined.select(*cols)
+    return rows.select(*cols)
+
+
+def parse_whole_price_files(files: DataFrame, prefix: str = PRICE_FILE_PREFIX) -> DataFrame:
+    """The rows of :func:`parse_price_files` for files that are one row each: ``file_name, content``.
+
+    Every file's lines take the header from the same row, so no join is
+    needed and a stream of files keeps no state.
+    """
+    lines = F.split("content", "\n")
+    rows = (files.where(F.col("file_name").startswith(prefix))
+            .select("file_name", F.split(_without_cr(lines[0]), ",").alias("header"),
+                    F.posexplode(lines).alias("place", "line"))
+            .select("file_name", (F.col("place") + 1).cast("int").alias("line_no"), "header",
+                    _without_cr(F.col("line")).alias("text"))
+            .where((F.col("line_no") > 1) & (F.col("text") != "")))
+    return bind_price_fields(rows.withColumn("fields", F.split("text", ",")))
+
+
+_transition_of_quoted = F.pandas_udf(csvrecords.quote_transitions, T.IntegerType())
 
 
-_quote_transition = F.pandas_udf(csvrecords.quote_transitions, T.IntegerType())
+def _quote_transition(text: Column) -> Column:
+    """A line's effect on the quote state; the text of lines without a quote never leaves the JVM."""
+    has_quote = text.contains('"')
+    keeps_state = F.when(text.isNull(), F.lit(0)).otherwise(F.lit(2))
+    return F.when(has_quote, _transition_of_quoted(F.when(has_quote, text))).otherwise(keeps_state)
 
 
 _RECORD_TYPE = T.StructType([
@@ -213,8 +240,11 @@ def tweet_records(landing: DataFrame, prefix: str = TWEET_FILE_PREFIX,
                                            lambda s: s["text"]), "\n").alias("raw"))
              .withColumnRenamed("record_line", "line_no"))
     records = single.unionByName(multi)
-    return records.withColumn("_rec", _split_record(F.col("raw"))).select(
-        "file_name", "line_no", "raw", "_rec.fields", "_rec.open_quote")
+    has_quote = F.col("raw").contains('"')
+    plain = F.transform(F.split("raw", ","), lambda field: F.when(field != "\\N", field))
+    return records.withColumn("_rec", _split_record(F.when(has_quote, F.col("raw")))).select(
+        "file_name", "line_no", "raw", F.when(has_quote, F.col("_rec.fields")).otherwise(plain).alias("fields"),
+        (has_quote & F.col("_rec.open_quote")).alias("open_quote"))
 
 
 def bind_tweet_records(records: DataFrame) -> DataFrame:
@@ -222,7 +252,7 @@ def bind_tweet_records(records: DataFrame) -> DataFrame:
     ok = records.where(~F.col("open_quote") & (F.size("fields") == len(TWEET_COLUMNS)))
     cols = [F.col("file_name"), F.col("line_no")]
     for i, (name, type_name) in enumerate(TWEET_COLUMNS):
-        field = F.col("fields")[i]
+        field = F.get("fields", F.lit(i))
         if type_name != "string":
             field = F.when(field != "", field)
         cols.append(typed(field, type_name).alias(name))
@@ -234,6 +264,13 @@ def parse_tweet_files(landing: DataFrame, prefix: str = TWEET_FILE_PREFIX) -> Da
     return bind_tweet_records(tweet_records(landing, prefix))
 
 
+REJECTED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("reason", T.StringType()), T.StructField("field_count", T.IntegerType()),
+    T.StructField("raw", T.StringType()),
+])
+
+
 def rejected_tweet_records(records: DataFrame) -> DataFrame:
     """Records that cannot be loaded, with the reason, for repair."""
     n = F.size("fields")

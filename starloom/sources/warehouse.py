@@ -100,6 +100,18 @@ class Warehouse:
             self.on_write(name)
         return True
 
+    def append(self, name: str, df: DataFrame, run: str) -> bool:
+        """Add ``df`` to table ``name`` as a batch in a folder of its own; skip when ``run`` already did."""
+        return self.replace(f"{name}/b={run}", df, run)
+
+    def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
+        """All committed batches of ``name``, in one scan."""
+        batches = [self.current_path(f"{name}/{child}") for child in self.children(name) if child.startswith("b=")]
+        committed = [path for path in batches if path]
+        if not committed:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*committed)
+
     def create_if_absent(self, name: str, schema: T.StructType, run: str = "create") -> None:
         """Create ``name`` as an empty table of ``schema`` unless it has a committed version."""
         if not self.exists(name):
