@@ -18,7 +18,7 @@ others, then only members of different components.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb
 
@@ -223,41 +223,86 @@ def _remaining_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
             .select(F.least("set_one", "set_two").alias("a"), F.greatest("set_one", "set_two").alias("b")).distinct())
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """The set's size in 8 bytes, then a bit for each hash bucket, set if it holds a shingle.
+
+    There are two to four buckets a shingle, so this takes a tenth of the set's own room.
+    """
+    bits = np.zeros(1 << max(3, (2 * len(shingles) - 1).bit_length()), bool)
+    bits[shingles & np.uint64(len(bits) - 1)] = True
+    return len(shingles).to_bytes(8, "little") + np.packbits(bits).tobytes()
+
+
+def _most_common(left: memoryview, right: memoryview) -> tuple[int, int]:
+    """The largest size that two outlined sets' common part can have, and the sum of their sizes.
+
+    A bucket that only one of the sets fills holds a shingle at least that the other lacks.
+    """
+    sizes = [int.from_bytes(side[:8], "little") for side in (left, right)]
+    bits = [np.unpackbits(np.frombuffer(side[8:], np.uint8)).view(bool) for side in (left, right)]
+    width = min(map(len, bits))
+    one, two = (b.reshape(-1, width).any(axis=0) for b in bits)
+    return min(sizes[0] - int((one & ~two).sum()), sizes[1] - int((two & ~one).sum())), sum(sizes)
+
+
 def _packed_sets(texts: DataFrame, words: int) -> DataFrame:
-    """(set, shingles): the sorted shingle hashes of each class by their upper 48 bits; ``texts`` has (set, text)."""
+    """(set, outline, shingles) of each class; ``texts`` has (set, text).
+
+    The shingle hashes are sorted and cut to their upper 48 bits.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                packed = [s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in shingle_sets(batch.column("text"), words)]
-                yield pa.RecordBatch.from_arrays([batch.column("set"), pa.array(packed, pa.binary())], ["set", "shingles"])
+                outlines, packed = [], []
+                for shingles in shingle_sets(batch.column("text"), words):
+                    outlines.append(_outline(shingles))
+                    packed.append(shingles.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("set"), pa.array(outlines, pa.binary()), pa.array(packed, pa.binary())],
+                    ["set", "outline", "shingles"])
 
-    return texts.select("set", "text").mapInArrow(run, "set long, shingles binary")
+    return texts.select("set", "text").mapInArrow(run, "set long, outline binary, shingles binary")
 
 
-def _unpacked(packed: pa.Scalar) -> np.ndarray:
-    short = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 6)
+def _unpacked(packed: memoryview) -> np.ndarray:
+    short = np.frombuffer(packed, np.uint8).reshape(-1, 6)
     whole = np.zeros((len(short), 8), np.uint8)
     whole[:, 2:] = short
     return whole.view(np.uint64).ravel()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs (a, b) of classes that are similar, by their whole shingle sets."""
+def _common(left: memoryview, right: memoryview) -> tuple[int, int]:
+    """The size of two packed sets' common part, and the sum of their sizes."""
+    both = np.concatenate([_unpacked(left), _unpacked(right)])
+    both.sort(kind="stable")
+    return int((both[1:] == both[:-1]).sum()), len(both)
+
+
+def _pairs_within(pairs: DataFrame, sets: DataFrame, column: str, measure: Callable, threshold: Threshold) -> DataFrame:
+    """The pairs (a, b) of classes that are similar going by what ``measure`` finds in both values of ``column``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                both = np.concatenate([_unpacked(left), _unpacked(right)])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * common >= threshold.percent * (len(both) - common))
+                common, total = measure(memoryview(left.as_buffer()), memoryview(right.as_buffer()))
+                kept.append(100 * common >= threshold.percent * (total - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    both = (materialize(pairs, "pairs").join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("right")), "b"))
-    return materialize(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "similar")
+    second = sets.join(pairs.select(F.col("b").alias("set")), "set", "left_semi")  # the others needn't be moved
+    both = (pairs.join(sets.select(F.col("set").alias("a"), F.col(column).alias("left")), "a")
+            .join(second.select(F.col("set").alias("b"), F.col(column).alias("right")), "b"))
+    return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs (a, b) of classes that are similar, by their whole shingle sets.
+
+    Outlines rule out most others first, so that few whole sets are moved.
+    """
+    likely = materialize(_pairs_within(materialize(pairs, "pairs"), sets, "outline", _most_common, threshold), "likely")
+    return materialize(_pairs_within(likely, sets, "shingles", _common, threshold), "similar")
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:

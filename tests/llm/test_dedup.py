@@ -64,6 +64,18 @@ def test_similar_documents(spark, space_words, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_outlines_never_understate_common_shingles():
+    draw = np.random.default_rng(5)
+    for size in (1, 3, 40, 700, 5000):
+        whole = np.unique(draw.integers(0, 1 << 64, 2 * size, np.uint64, endpoint=False))
+        for start in (0, size // 10, size):
+            one, two = whole[:size], whole[start:start + size + size // 7]
+            found, total = jaccard._most_common(*(memoryview(jaccard._outline(s)) for s in (one, two)))
+            assert total == len(one) + len(two)
+            assert len(np.intersect1d(one, two)) <= found <= min(len(one), len(two))
+            assert start < size or size < 40 or 100 * found < 80 * (total - found)
+
+
 def test_contamination(spark, plain_words):
     docs = made_up_docs(3)
     items = [(1, docs[30][1]), (2, docs[40][1]), (2, docs[40][1]), (3, "one"), (4, None), (5, "--"), (None, "tail tail")]
