@@ -1,14 +1,17 @@
 """Licence recognition: known licence sentences, then rules over their order.
 
-Each sentence of a document that equals a known licence sentence, apart from
-case, punctuation and line breaks, becomes that sentence's identifier.  Rules
-then name the licence that a sequence of identifiers stands for.
+Each known sentence that stands in a document, apart from case, punctuation and
+line breaks, becomes that sentence's identifier.  Notices such as "licensed
+under" become the licences they name.  Rules then name the licence that a
+sequence of identifiers stands for.  ``licencetable`` holds all of them; a name
+without the version that tells its licences apart, as in "the BSD license",
+stands for none.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,107 +19,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Sentences by identifier, as the licences and their usual notices have them.
-SENTENCES = {
-    "mit-name": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                 "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
-                 "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
-                 "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
-                 "furnished to do so, subject to the following conditions:",
-    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or "
-                  "substantial portions of the Software.",
-    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-                 "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
-                 "in all copies.",
-    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                 "provided that the following conditions are met:",
-    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions "
-                  "and the following disclaimer.",
-    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
-                  "and the following disclaimer in the documentation and/or other materials provided with the "
-                  "distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                   "or promote products derived from this software without specific prior written permission.",
-    "apache-2": "Licensed under the Apache License, Version 2.0.",
-    "apache-2-notice": "Licensed under the Apache License, Version 2.0 (the \"License\");",
-    "apache-comply": "you may not use this file except in compliance with the License.",
-    "gpl-2": "This work is licensed under the GNU General Public License, version 2.",
-    "gpl-3": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version.",
-    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "unlicense": "This is free and unencumbered software released into the public domain.",
-}
-#: Creative Commons licences share one form of notice.
-CC_TERMS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
-CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
-CREATIVE_COMMONS = {f"cc-{t.lower()}-{v}": f"Licensed under CC {t} {v}." for t in CC_TERMS for v in CC_VERSIONS}
-
-#: Licences by the identifiers that must follow one another; where several fit, the first listed wins.
-RULES = (
-    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
-    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("MIT", ("mit-grant", "mit-notice")),
-    ("MIT", ("mit-name",)),
-    ("MIT", ("mit-licensed",)),
-    ("ISC", ("isc-grant",)),
-    ("Apache-2.0", ("apache-2-notice", "apache-comply")),
-    ("Apache-2.0", ("apache-2",)),
-    ("GPL-2.0", ("gpl-2",)),
-    ("GPL-3.0", ("gpl-3",)),
-    ("GPL-3.0-or-later", ("gpl-free",)),
-    ("MPL-2.0", ("mpl-2",)),
-    ("Unlicense", ("unlicense",)),
-    *((name.upper(), (name,)) for name in CREATIVE_COMMONS),
-)
+from starloom.llm.licencetable import LEADS, NAMES, RULES, SENTENCES
 
 SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n+")
 NOT_WORD = re.compile(r"[^0-9a-z]+")
+OR_LATER = re.compile(r"(?<=\d)\+")
+VERSION = re.compile(r"v(?=\d)")
 #: At most so many other sentences or lines may stand between two sentences of one licence.
 GAP = 2
+#: Lower-case texts without any of these hold no known sentence or notice.
+CLUES = ("licen", "permission", "redistribution", "unencumbered", "waived", "advertising", "misrepresented", "endorse",
+         "under", "subject", "governed", "covered")
+FREE_NAME = r"(?: [^ ]+){1,12}?"
+#: What may stand between a notice's phrase and the name, and between two names.
+FILLING = re.compile(r"(?: (?:the|a|an|terms|conditions|and|or|of|either|both|your|choice|under|open|source|permissive))*"
+                     r"(?= )")
 
 
 def normalise(text: str) -> str:
-    """Lower-case words and digits, joined by single spaces."""
-    return NOT_WORD.sub(" ", text.lower()).strip()
+    """Lower-case words and digits, joined by single spaces; "GPLv2+" is read as "gpl v 2 or later"."""
+    text = VERSION.sub(" v ", OR_LATER.sub(" or later", text.lower()))
+    return NOT_WORD.sub(" ", text).strip().replace("licenc", "licens")
+
+
+def _words(text: str) -> str:
+    """An expression for these words, each behind a space; "version" before a number is optional."""
+    words = normalise(text).split()
+    return "".join(rf"(?: version| v)? {w}" if w.isdigit() else f" {w}" for w, after in zip(words, [*words[1:], ""])
+                   if not (w in ("version", "v") and after.isdigit()))
+
+
+def expression(entry: str) -> str:
+    """The regular expression of a table entry, for normalised text."""
+    parts = []
+    for piece in re.split(r"(\[[^]]*\])", entry):
+        choices = piece[1:-1].split("|") if piece.startswith("[") else [piece]
+        parts.append("(?:" + "|".join(FREE_NAME.join(map(_words, c.split("{name}"))) for c in choices) + ")")
+    return "".join(parts) + "(?= )"
 
 
 class LicenceScanner:
     """Finds licences in texts."""
 
-    def __init__(self, sentences: dict[str, str], rules: tuple[tuple[str, tuple[str, ...]], ...]):
-        self.known = {normalise(s): name for name, s in sentences.items()}
-        self.ordered = sorted(self.known)
-        self.openings = tuple({s.split(" ")[0] for s in self.ordered})
-        self.rules = rules
-
-    def _may_grow(self, words: str) -> bool:
-        """Whether some known sentence starts with these words."""
-        at = bisect_left(self.ordered, words)
-        return at < len(self.ordered) and self.ordered[at].startswith(words)
+    def __init__(self, sentences: dict[str, str], rules: tuple[tuple[str, tuple[str, ...]], ...],
+                 names: dict[str, tuple[str, ...]]):
+        self.sentences = [(name, re.compile(expression(s))) for name, s in sentences.items()]
+        self.names = [(name, re.compile("|".join(map(expression, forms)))) for name, forms in names.items()]
+        self.leads = re.compile("(?<! not)(?<! never)(?:" + "|".join(map(expression, LEADS)) + ")")
+        self.rules = (*rules, *((name, (name,)) for name in names))
+
+    def _named(self, words: str, at: int) -> Iterator[tuple[int, int, str]]:
+        """Start, end and identifier of the licences that are listed from a place on."""
+        while True:
+            at = FILLING.match(words, at).end() if at < len(words) - 1 else at
+            hits = [(hit.end(), name) for name, known in self.names if (hit := known.match(words, at))]
+            if not hits:
+                return
+            end, name = max(hits, key=lambda hit: hit[0])
+            yield at, end, name
+            at = end
 
     def identifiers(self, text: str) -> list[tuple[int, int, str]]:
         """Known sentences in order: the first of its sentences and lines, the one behind its last, and its name."""
-        units = SENTENCE_END.split(text)
-        found, at = [], 0
-        while at < len(units):
-            words, end, best = "", at, None
-            # A sentence may go on over line breaks: add units while it can still become a known one.
-            while end < len(units):
-                words = f"{words} {normalise(units[end])}".strip()
-                end += 1
-                if words in self.known:
-                    best = (end, self.known[words])
-                if not words or not self._may_grow(words):
-                    break
-            if best:
-                found.append((at, *best))
-                at = best[0]
-            else:
-                at += 1
+        lower = text.lower()
+        if not any(clue in lower for clue in CLUES):
+            return []
+        units, starts, length = [], [], 0
+        for unit in map(normalise, SENTENCE_END.split(text)):
+            starts.append(length)
+            if unit:
+                units.append(unit)
+                length += len(unit) + 1
+        words = f" {' '.join(units)} "
+        spans = [(hit.start(), hit.start(), hit.end(), name)
+                 for name, known in self.sentences for hit in known.finditer(words)]
+        for lead in self.leads.finditer(words):
+            spans += [(at, lead.start(), end, name) for at, end, name in self._named(words, lead.end())]
+        found, behind = [], 0
+        # Of sentences that overlap, the first counts, and of those the longest.
+        for at, first, end, name in sorted(spans, key=lambda span: (span[0], -span[2])):
+            if at >= behind:
+                found.append((bisect_right(starts, first) - 1, bisect_right(starts, end - 1), name))
+                behind = end
         return found
 
     def licences(self, text: str | None) -> list[tuple[str, int]]:
@@ -136,14 +120,15 @@ class LicenceScanner:
         return result
 
 
-def scan_licences(docs: DataFrame, text: str = "text", sentences: dict[str, str] | None = None,
-                  rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> DataFrame:
+def scan_licences(docs: DataFrame, text: str = "text", sentences: dict[str, str] = SENTENCES,
+                  rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES,
+                  names: dict[str, tuple[str, ...]] = NAMES) -> DataFrame:
     """Add ``licences``, an array of (licence, sentence) with the place of each licence's first sentence.
 
     Texts that are null, empty or without a licence get an empty array.  A
     column already called ``licences`` is replaced.
     """
-    scanner = LicenceScanner(sentences or SENTENCES | CREATIVE_COMMONS, rules)
+    scanner = LicenceScanner(sentences, rules, names)
     kind = T.ArrayType(T.StructType([T.StructField("licence", T.StringType()), T.StructField("sentence", T.LongType())]))
     kept = [f for f in docs.schema.fields if f.name != "licences"]
     arrow = pa.list_(pa.struct([("licence", pa.string()), ("sentence", pa.int64())]))

@@ -73,3 +73,45 @@ def test_reader_skips_false_magic():
 def test_licences(spark, text, expected):
     docs = spark.createDataFrame([(1, text, "x")], "doc_id long, text string, licences string")
     assert [x.licence for x in licences.scan_licences(docs).first().licences] == expected
+
+
+BSD_TEXT = "\n".join(licences.SENTENCES[f"bsd-{part}"] for part in ("grant", "source", "binary"))
+GNU_NOTICE = ("This {0} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {1}General "
+              "Public License\nas published by the Free Software Foundation; either version {2}\nof the License, or (at "
+              "your option) any later version.")
+
+
+@pytest.mark.parametrize("text, expected", [
+    (BSD_TEXT + "\nNeither the name of Google Inc. nor the names of its contributors may be used to endorse or promote\n"
+     "products derived from this software without specific prior written permission.", ["BSD-3-Clause"]),
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("This project is licensed under the MIT Licence - see the LICENSE.md file for details.", ["MIT"]),
+    (GNU_NOTICE.format("program", "", "2"), ["GPL-2.0-or-later"]),
+    (GNU_NOTICE.format("program", "", "3"), ["GPL-3.0-or-later"]),
+    (GNU_NOTICE.format("library", "Lesser ", "2.1"), ["LGPL-2.1-or-later"]),
+    (GNU_NOTICE.format("program", "Affero ", "3"), ["AGPL-3.0-or-later"]),
+    ("Licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("// SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
+    ("This program and the accompanying materials\n * are made available under the terms of the Eclipse Public License "
+     "v1.0\n * which accompanies this distribution", ["EPL-1.0"]),
+    ("Distributed under the Boost Software License, Version 1.0.\n(See accompanying file)", ["BSL-1.0"]),
+    ("Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to "
+     "alter it and redistribute it\nfreely, subject to the following restrictions:\n\n1. The origin of this software "
+     "must not be misrepresented; you must not", ["Zlib"]),
+    ("To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work.",
+     ["CC0-1.0"]),
+    ("Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance "
+     "with the License.", ["Apache-2.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"]),
+    ("Released under MIT or Apache-2.0.", ["MIT", "Apache-2.0"]),
+    ("Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("It is not licensed under the MIT License. The licence is under review.", []),
+])
+def test_common_licences_and_notices(text, expected):
+    scanner = licences.LicenceScanner(licences.SENTENCES, licences.RULES, licences.NAMES)
+    assert [name for name, _ in scanner.licences(text)] == expected
+
+
+def test_no_known_sentence_is_skipped_at_first_look():
+    texts = [*licences.SENTENCES.values(), *licences.LEADS]
+    assert [text for text in texts if not any(clue in text.lower() for clue in licences.CLUES)] == []
