@@ -2,9 +2,10 @@
 
 The index holds a posting (term, document, position) for every occurrence of a
 term that the benchmark uses, and one end posting with the length of each
-document.  A phrase is looked up by its rarest term: each posting of that term,
-less the term's place in the phrase, is a possible start, and only there are
-the document's words compared.  Everything runs on Spark's own expressions.
+document.  A phrase is looked up by its rarest terms: each posting of a term,
+less the term's place in the phrase, is a possible start.  Only at starts that
+the postings of all these terms share are the document's words compared.
+Everything runs on Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from starloom.session import materialize
 #: ASCII characters that separate words, once A-Z are lower case.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 13
+#: So many of a phrase's rarest terms have their postings intersected.
+INTERSECTED = 3
 
 
 def words_of(text: Column) -> Column:
@@ -55,24 +58,52 @@ def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def rarest_terms(phrases: DataFrame, index: DataFrame) -> DataFrame:
-    """Add each phrase's rarest ``term`` and its place ``offset``; phrases with an unindexed term cannot occur and go."""
+    """Add each phrase's rarest ``term``, its place ``offset``, and ``others``, the next rarest with theirs.
+
+    Phrases with an unindexed term cannot occur and go.
+    """
     counts = index.where(F.col("term").isNotNull()).groupBy("term").count()
     placed = phrases.select("words", F.posexplode("words").alias("offset", "term")).distinct()
     chosen = (placed.join(counts, "term", "left").groupBy("words")
-              .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")).alias("rarest"))
-              .where("rarest.count > 0"))
-    return phrases.join(chosen, "words").select("item_id", "words", "rarest.term", "rarest.offset")
-
-
-def _looked_up(docs: DataFrame, index: DataFrame, phrases: DataFrame) -> DataFrame:
+              .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")))
+                   .alias("terms"))
+              .where("terms[0].count > 0"))
+    return phrases.join(chosen, "words").select(
+        "item_id", "words", F.col("terms")[0]["term"].alias("term"), F.col("terms")[0]["offset"].alias("offset"),
+        F.slice("terms", 2, INTERSECTED - 1).alias("others"))
+
+
+def _shared_starts(index: DataFrame, anchors: DataFrame, places: DataFrame) -> DataFrame:
+    """The places at which the next rarest terms stand where the phrase has them."""
+    needed = anchors.select(F.explode(F.concat(F.array("term"), F.col("others.term"))).alias("term")).distinct()
+    # Written, so that its size is known: a small table is sent to the postings, which then needn't all be moved.
+    index = index.join(materialize(needed, "intersected-terms"), "term", "left_semi")
+    for k in range(INTERSECTED - 1):
+        # A phrase without a further term is held against its rarest one again, which is there.
+        other = F.get("others", F.lit(k))
+        places = places.withColumns({
+            "_term": F.coalesce(other["term"], "term"),
+            "_position": F.col("at") - F.col("offset") + F.coalesce(other["offset"], "offset")})
+        postings = index.select(
+            F.col("doc_id").alias("_doc"), F.col("term").alias("_held"), F.col("position").alias("_stands"))
+        places = places.join(postings, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_term") == F.col("_held"))
+                             & (F.col("_position") == F.col("_stands")), "left_semi")
+    return places
+
+
+def _looked_up(docs: DataFrame, index: DataFrame, phrases: DataFrame, exact: bool) -> DataFrame:
     """Documents in which rarest terms occur: (doc_id, words, places).
 
     A place says that a phrase's rarest term stands at position ``at`` of the
-    document and at ``offset`` of the phrase.
+    document and at ``offset`` of the phrase.  ``exact`` keeps only places
+    where the next rarest terms stand as in the phrase.
     """
-    anchors = materialize(rarest_terms(phrases, index), "rarest-terms")
-    found = (index.join(anchors, "term")
-             .select("doc_id", F.struct(F.col("position").alias("at"), "offset", "item_id", "words").alias("place"))
+    anchors = materialize(rarest_terms(phrases, index).withColumn("anchor", F.monotonically_increasing_id()), "rarest-terms")
+    found = index.join(anchors.select("anchor", "term", "offset", "others"), "term").withColumnRenamed("position", "at")
+    if exact:
+        found = _shared_starts(index, anchors, found)
+    found = (found.select("doc_id", "at", "anchor").join(anchors.select("anchor", "offset", "item_id", "words"), "anchor")
+             .select("doc_id", F.struct("at", "offset", "item_id", "words").alias("place"))
              .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
     found = materialize(found, "possible-places").withColumnRenamed("doc_id", "_id")
     return (docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]))
@@ -82,7 +113,7 @@ def _looked_up(docs: DataFrame, index: DataFrame, phrases: DataFrame) -> DataFra
 def phrase_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Exact matches: (doc_id, n_words, matches), an array of (start, length, item_id) for each document looked up.
 
-    The array is empty where a rarest term occurs without its phrase.  The
+    The array is empty where the rarest terms occur without their phrase.  The
     result is written before it is filtered: a filter would otherwise move
     below the step that splits the text, and split it anew for every place.
     """
@@ -93,7 +124,7 @@ def phrase_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame) -> Dat
     matches = F.transform(F.filter("places", same), lambda place: F.struct(
         (place["at"] - place["offset"]).alias("start"), F.size(place["words"]).alias("length"),
         place["item_id"].alias("item_id")))
-    found = _looked_up(docs, index, phrases).select(
+    found = _looked_up(docs, index, phrases, exact=True).select(
         "doc_id", F.size("words").alias("n_words"), matches.alias("matches"))
     return materialize(found, "phrase-matches")
 
@@ -109,7 +140,7 @@ def proximity_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame, wit
         return F.size(F.array_except(place["words"], around)) == 0
 
     items = F.array_sort(F.array_distinct(F.transform(F.filter("places", close), lambda place: place["item_id"])))
-    found = _looked_up(docs, index, phrases).select("doc_id", F.size("words").alias("n_words"), items.alias("items"))
+    found = _looked_up(docs, index, phrases, exact=False).select("doc_id", F.size("words").alias("n_words"), items.alias("items"))
     return materialize(found, "proximity-matches").where(F.size("items") > 0).select("doc_id", "items")
 
 

@@ -98,6 +98,17 @@ def test_contamination(spark, plain_words):
     assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in rows} == expected
 
 
+def test_postings_of_several_terms_are_intersected(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a x c d"), (3, "d c b a"), (None, "x a b c d")], "doc_id long, text string")
+    items = spark.createDataFrame([("i", "a b c d"), ("j", "x")], "item_id string, text string")
+    phrases = contamination.benchmark_phrases(items)
+    index = contamination.build_index(docs, phrases.selectExpr("explode(words) as term").distinct())
+    found = contamination.phrase_matches(docs, index, phrases).collect()
+    # Document 3 has every term, but nowhere in place, so its text is never looked at.
+    assert {r.doc_id: sorted((m.start, m.length, m.item_id) for m in r.matches) for r in found} == {
+        1: [(0, 4, "i")], 2: [(1, 1, "j")], None: [(0, 1, "j"), (1, 4, "i")]}
+
+
 def test_near_duplicate_embeddings(spark):
     draw = np.random.default_rng(1)
     centres = draw.standard_normal((300, 16))
