@@ -144,13 +144,16 @@ def proximity_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame, wit
     return materialize(found, "proximity-matches").where(F.size("items") > 0).select("doc_id", "items")
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, within: int | None = None) -> DataFrame:
     """How much of each document stands in the benchmark: (doc_id, n_words, n_hit, item_ids, contaminated).
 
     A word is hit if it lies in an occurrence of any benchmark phrase of
     ``window`` words.  A document counts as contaminated if at least a
     twentieth of its words are hit.  Null and empty texts have no words and
     are clean.  Document ids must be unique; further columns are ignored.
+
+    With ``within``, column ``near_item_ids`` lists the items that
+    :func:`proximity_matches` finds; they don't count as hits.
     """
     phrases = materialize(benchmark_phrases(items, window), "benchmark-phrases")
     vocabulary = phrases.select(F.explode("words").alias("term")).distinct()
@@ -162,15 +165,21 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         F.array_sort(F.array_distinct("matches.item_id")).alias("item_ids"))
     lengths = index.where(F.col("term").isNull()).select("doc_id", F.col("position").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return lengths.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+    none = F.array().cast("array<string>")
+    found = lengths.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
+    if within is None:
+        return found
+    near = proximity_matches(texts, index, phrases, within).select(F.col("doc_id").alias("_id"), "items")
+    return found.join(near, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+        *found.columns, F.coalesce("items", none).alias("near_item_ids"))
 
 
 def run_benchmark_contamination(spark, data_root: str) -> DataFrame:
-    """Contamination of every document by the benchmark table, with a digest of the items found."""
+    """Contamination of every document by the benchmark table, with a digest of the items found and the items near."""
     found = contamination(spark.read.parquet(f"{data_root}/documents.parquet"),
-                          spark.read.parquet(f"{data_root}/benchmark.parquet"))
+                          spark.read.parquet(f"{data_root}/benchmark.parquet"), within=WINDOW)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+                        "near_item_ids")

@@ -109,6 +109,29 @@ def test_postings_of_several_terms_are_intersected(spark):
         1: [(0, 4, "i")], 2: [(1, 1, "j")], None: [(0, 1, "j"), (1, 4, "i")]}
 
 
+@pytest.mark.parametrize("within", [4, 13])
+def test_proximity_matches(spark, plain_words, within):
+    docs = [*made_up_docs(7), (None, "tail W0é w1 w2")]
+    shuffled = plain_words(docs[40][1])[:9]
+    random.Random(1).shuffle(shuffled)
+    items = [("a", docs[30][1]), ("b", b" ".join(shuffled).decode()), ("c", "w2 w1"), ("d", "w3 unseen"), ("e", None)]
+    texts = {i: plain_words(text) for i, text in docs}
+    expected = {i: set() for i in texts}
+    for item, text in items:
+        found = plain_words(text)
+        for k in range(max(1, len(found) - 12)) if found else ():
+            phrase = found[k:k + 13]
+            rarest = min(phrase, key=lambda w: (sum(words.count(w) for words in texts.values()), w))
+            for i, words in texts.items():
+                if any(w == rarest and set(phrase) <= set(words[max(0, at - within):at + within + 1])
+                       for at, w in enumerate(words)):
+                    expected[i].add(item)
+    table = spark.createDataFrame(items, "item_id string, text string")
+    rows = contamination.contamination(frame(spark, docs), table, within=within).collect()
+    assert {r.doc_id: r.near_item_ids for r in rows} == {i: sorted(named) for i, named in expected.items()}
+    assert set().union(*expected.values()) >= {"b", "c"}
+
+
 def test_near_duplicate_embeddings(spark):
     draw = np.random.default_rng(1)
     centres = draw.standard_normal((300, 16))
