@@ -98,11 +98,13 @@ class MixtureModel:
         for extra in np.argsort(-everything, kind="stable"):
             if int(extra) in chosen:
                 continue
-            if everything[extra] < 0.02:
-                break
-            more, now = self._fit(chance[:, [*chosen, int(extra)]], n)
+            # The likelihood is concave in the shares, so its slopes towards single languages bound what can be gained.
+            tried = chance[:, [*chosen, int(extra)]]
+            if ((n / (tried[:, :-1] @ share)) @ tried).max() - n.sum() <= penalty:
+                continue
+            more, now = self._fit(tried, n)
             if now - reached <= penalty:
-                break
+                continue
             chosen, share, reached = [*chosen, int(extra)], more, now
         order = sorted(range(len(chosen)), key=lambda i: (-share[i], chosen[i]))
         return {self.languages[chosen[i]]: float(share[i]) for i in order}

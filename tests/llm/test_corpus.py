@@ -32,6 +32,16 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert model.shares(None) == model.shares("12 -- 3") == model.shares("") == {}
 
 
+def test_small_share_in_a_long_document(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = languages.fit_languages(docs)
+    text = {lang: " ".join(r.text for r in docs.where(F.col("lang") == lang).orderBy("doc_id").limit(300).collect() if r.text)
+            for lang in ("en", "de")}
+    long = (text["en"] * (1 + 1_000_000 // len(text["en"])))[:1_000_000]
+    shares = model.shares(long + text["de"][:15_000])
+    assert list(shares)[0] == "en" and 0.01 < shares["de"] < 0.02
+
+
 def test_archives_round_trip_across_splits(spark, tmp_path):
     # Made-up pages: repeated, empty and missing payloads, a missing and an unclean address.
     pages = [(i, f"http://x/{i}", f"<p>page {i % 50} é</p>" * (i % 50 + 1)) for i in range(200)]
