@@ -36,9 +36,16 @@ def by_row_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
-    """Drop documents without a recognisable language; label those that had no label."""
+    """Drop documents without a recognisable language; label those that had no label.
+
+    Languages are learned from the labelled documents.  If that gives none,
+    texts with letters are an error: all of them would be dropped.
+    """
+    model = languages.fit_languages(docs)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no language could be learned: no document has both a text and a language label")
     keyed = add_row_keys(docs)
-    found = languages.identify_languages(keyed, languages.fit_languages(docs))
+    found = languages.identify_languages(keyed, model)
     kept = found.where(F.col("lang_pred") != languages.UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(keyed.columns)
 

@@ -43,3 +43,12 @@ def test_missing_and_repeated_ids(prepared):
     assert Counter((r.doc_id, r.text.strip()) for r in found.collect()) == Counter(
         [(1, text[1]), (2, text[2]), (None, text[3]), (None, text[4]), (None, text[5]), (6, text[6]), (6, text[7]),
          (7, f"{text[8]} {shared}"), (None, text[9]), (8, text[11])])
+
+
+def test_unlabelled_tables_are_an_error(prepared):
+    with pytest.raises(ValueError, match="no language could be learned"):
+        prepared([(1, "some words", None), (2, "more words", None)])
+
+
+def test_tables_without_text_give_no_rows(prepared):
+    assert prepared([(1, None, None), (2, "12", None)]).count() == 0
