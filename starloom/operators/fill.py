@@ -67,3 +67,8 @@ def fill_constant(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:
 def nan_to_null(col: Column) -> Column:
     """Treat NaN as missing (Spark keeps NaN distinct from null)."""
     return F.when(~F.isnan(col), col)
+
+
+def nans_to_nulls(df: DataFrame) -> DataFrame:
+    """Treat NaN as missing in every floating-point column."""
+    return df.withColumns({c: nan_to_null(F.col(c)) for c, kind in df.dtypes if kind in ("float", "double")})

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from starloom.functions import epochs, rules
 from starloom.functions.rules import ticker_key
 from starloom.operators.checks import orphans, primary_key_violations
+from starloom.operators.fill import nans_to_nulls
 from starloom.operators.latest import last_non_null_per_key
 from starloom.operators.merge import assert_unique_keys, sequential_ids, upsert
 from starloom.plans.mobility import mobility_georgia_daily
@@ -115,8 +116,8 @@ def fact_keyed_build(tweets: DataFrame, prices: DataFrame, mobility: DataFrame)
 
 
 def fact_days(rows: DataFrame, day: str) -> DataFrame:
-    """The rows of the days that facts are built for; the range reaches the scan."""
-    return rows.where(epochs.in_days(F.col(day), epochs.MARCH_APRIL_2020))
+    """The rows of the days that facts are built for, with NaN as null; the range reaches the scan."""
+    return nans_to_nulls(rows.where(epochs.in_days(F.col(day), epochs.MARCH_APRIL_2020)))
 
 
 def day_trends(mobility: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ c AS (
   SELECT day_date AS Date,
          CASE upper(ticker_symbol) WHEN 'AAPL' THEN 1 WHEN 'TSLA' THEN 2 WHEN 'MSFT' THEN 3 WHEN 'GOOGL' THEN 4 END AS CompanyID,
          arg_max(close_value, src_seq) AS close
-  FROM stock_prices WHERE close_value IS NOT NULL AND upper(ticker_symbol) IN ('AAPL', 'TSLA', 'MSFT', 'GOOGL')
+  FROM stock_prices WHERE NOT isnan(CAST(close_value AS DOUBLE)) AND upper(ticker_symbol) IN ('AAPL', 'TSLA', 'MSFT', 'GOOGL')
   GROUP BY 1, 2),
 g AS (
   SELECT date AS Date, arg_max({RETAIL}, src_seq) AS retail FROM mobility_report
@@ -190,7 +191,7 @@ WITH grp AS (
 g AS (SELECT DATE '1970-01-01' + CAST(floor(sec / 86400) AS INTEGER) AS Date, CompanyID, arg_max(n, sec) AS n
       FROM grp GROUP BY 1, 2),
 c AS (SELECT day_date AS Date, arg_max(close_value, src_seq) AS close FROM stock_prices
-      WHERE close_value IS NOT NULL GROUP BY 1),
+      WHERE NOT isnan(CAST(close_value AS DOUBLE)) GROUP BY 1),
 m AS (SELECT date AS Date, arg_max({RETAIL}, src_seq) AS retail FROM mobility_report
       WHERE country_region = 'United States' AND sub_region_1 = 'Georgia' AND {RETAIL} IS NOT NULL GROUP BY 1)
 SELECT g.Date, CAST(g.CompanyID AS INTEGER) AS CompanyID, c.close AS StockPerformance,

@@ -190,6 +190,15 @@ def test_golden_warehouse_case(spark):
     assert monthly == {("2020-03", "AAPL", 2), ("2020-03", "DE", 1), ("2020-03", "Other", 1), ("2020-03", "TSLA", 3)}
 
 
+def test_nan_close_is_missing_in_facts(spark):
+    tweets, prices, mob = _golden_inputs(spark)
+    late = spark.createDataFrame([(8, "AAPL", dt.date(2020, 3, 2), float("nan")), (9, "TSLA", dt.date(2020, 3, 2), float("nan"))],
+                                 prices.schema)
+    for build in (warehouse.fact_keyed_build, warehouse.fact_literal_load):
+        expected = {tuple(r) for r in build(tweets, prices, mob).collect()}
+        assert {tuple(r) for r in build(tweets, prices.union(late), mob).collect()} == expected
+
+
 def test_null_profile_of_empty_input_is_null(spark):
     df = spark.createDataFrame([], "a long, b long")
     assert {r.column_name: r.pct_missing for r in mobility.null_profile(df, ["a", "b"]).collect()} == {"a": None, "b": None}
