@@ -23,13 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.hashing import U, mix, slices, text_bytes
-from starloom.llm.wordarrays import LOWER, Words, byte_set, codes_of, grouped
+from starloom.llm.wordarrays import FILTER_BITS, LOWER, Words, byte_set, codes_of, grouped, key_filter, passes
 from starloom.session import materialize
 
 WORD_BYTES = ~byte_set((9, 13), (32, 32), *((ord(c), ord(c)) for c in ".,;:!?"))
 BREAK_BYTES = byte_set((10, 13), *((ord(c), ord(c)) for c in ".,;:!?"))
 RANKED = 1 << 17
-FILTER_BITS = 1 << 22
 TILE = 1 << 10
 SLICE_BYTES = 4 << 20
 UNRANKED, RARE = -1, -2
@@ -43,16 +42,14 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 class Ranks:
     """The commonest frequent parts by rank, and a filter that every other frequent part passes."""
 
-    def __init__(self, keys: np.ndarray, bits: np.ndarray):
-        self.keys, self.bits = keys, bits
+    def __init__(self, keys: np.ndarray, others: np.ndarray):
+        self.keys, self.others = keys, others
         self.order = np.argsort(keys)
         self.sorted = keys[self.order]
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """Rank of each key; UNRANKED if it may be frequent all the same, RARE if it can't be."""
-        slot = keys & (FILTER_BITS - 1)
-        passed = (self.bits[slot >> 6] >> (slot & 63).astype(np.uint64)) & U(1)
-        rest = np.where(passed == 1, UNRANKED, RARE)
+        rest = np.where(passes(self.others, keys), UNRANKED, RARE)
         if not len(self.keys):
             return rest
         at = np.minimum(np.searchsorted(self.sorted, keys), len(self.sorted) - 1)
@@ -62,16 +59,11 @@ class Ranks:
 def rank_parts(parts: DataFrame, ranked: int) -> Ranks:
     """Rank ``parts`` (key, n); both tables that come back are of bounded size."""
     top = parts.orderBy(F.desc("n"), "key").limit(ranked).select("key", "n").collect()
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    others = np.zeros(FILTER_BITS // 64, np.uint64)
     if len(top) == ranked:
         last = top[-1]
-        slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
-        rest = parts.where((F.col("n") < last.n) | ((F.col("n") == last.n) & (F.col("key") > last.key)))
-        words = (rest.select(F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-                 .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).collect())
-        for row in words:
-            bits[row.word] = row.bits & (1 << 64) - 1
-    return Ranks(np.array([row.key for row in top], np.int64), bits)
+        others = key_filter(parts.where((F.col("n") < last.n) | ((F.col("n") == last.n) & (F.col("key") > last.key))))
+    return Ranks(np.array([row.key for row in top], np.int64), others)
 
 
 def count_ranked(left: np.ndarray, right: np.ndarray, side: int = TILE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

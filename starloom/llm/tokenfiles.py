@@ -19,6 +19,7 @@ import hashlib
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import BinaryIO
@@ -34,57 +35,75 @@ from tokenizers import Tokenizer
 
 from starloom.llm.folders import new_folder
 from starloom.llm.hashing import slices, text_bytes
-from starloom.llm.wordarrays import Words, byte_set
+from starloom.llm.wordarrays import LOWER, Words, byte_set
 from starloom.session import materialize
 
 MAGIC = b"TOKENS01"
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 400_000
 CACHED_LENGTH = 48
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_TEXT_BYTES = 16 << 10
 DICTIONARY_BYTES = 64 << 10
 FILE_BYTES = 32 << 20
 LEVEL = 3
 CHUNK_BYTES = ~byte_set((10, 10), (32, 32))
+ASCII_LETTERS = byte_set((65, 90), (97, 122))
+PUNCTUATION = byte_set(*((ord(c), ord(c)) for c in ".,;:!?"))
+ENCODED_AT_ONCE = 4000
 
 
 class ChunkEncoder:
-    """Encodes texts through their distinct chunks between spaces and line feeds.
+    """Encodes texts through their distinct chunks, of which a bounded number is remembered.
 
-    That is right for tokenizers that split at white space and drop it: what a
-    chunk gives then depends on that chunk alone.
+    Texts are cut at spaces and line feeds, and between a letter A-Z and the
+    punctuation after it.  That is right for tokenizers that split there and
+    drop white space: what a chunk gives then depends on that chunk alone.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
-
-    def _chunks(self, chunks: list[str]) -> list[np.ndarray]:
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        new = [c for c in chunks if c not in self.known]
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {c: np.array(e.ids, np.uint32) for c, e in zip(new, coded)}
-        found = [fresh[c] if c in fresh else self.known[c] for c in chunks]
-        self.known.update((c, ids) for c, ids in fresh.items() if len(c) <= CACHED_LENGTH)
+        self.folds = '"Lowercase"' in self.tokenizer.to_str()
+        self.known: dict[str, bytes] = {}
+
+    def _chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk, four bytes each."""
+        known = self.known
+        if len(known) > CACHED_CHUNKS:
+            known.clear()
+        new = [c for c in chunks if c not in known]
+        fresh: dict[str, bytes] = {}
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            group = new[start:start + ENCODED_AT_ONCE]
+            coded = self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
+            fresh.update((c, array("I", e.ids).tobytes()) for c, e in zip(group, coded))
+        found = [known[c] if c in known else fresh[c] for c in chunks]
+        known.update((c, ids) for c, ids in fresh.items() if len(c) <= CACHED_LENGTH)
         return found
 
     def encode(self, column: pa.Array, end: int) -> list[np.ndarray]:
         """The ids of each text, ``end`` added; a null text counts as empty."""
         data, bounds = text_bytes(column)
-        chunks = Words(data, bounds, CHUNK_BYTES)
+        if self.folds and b"<|" not in data.tobytes():  # special strings keep their case
+            data = LOWER[data]
+        chunks = Words(data, bounds, CHUNK_BYTES, ASCII_LETTERS[data[:-1]] & PUNCTUATION[data[1:]])
         ids = self._chunks(chunks.distinct.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         first = np.cumsum(sizes) - sizes
         lengths = sizes[chunks.code]
         stops = np.cumsum(lengths)
         places = np.repeat(first[chunks.code] - stops + lengths, lengths) + np.arange(lengths.sum())
-        flat = np.concatenate([np.empty(0, np.uint32), *ids])[places]
-        before = np.r_[0, stops][np.searchsorted(chunks.row, np.arange(len(column) + 1))]
+        flat = np.frombuffer(b"".join(ids), np.uint32)[places]
+        before = np.r_[0, stops][np.searchsorted(chunks.row, np.arange(len(column) + 1))].tolist()
         return [np.append(flat[a:b], np.uint32(end)) for a, b in zip(before, before[1:])]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> ChunkEncoder:
+    return ChunkEncoder(path)
+
+
 def train_dictionary(texts: Iterable[str], encoder: ChunkEncoder, end: int) -> bytes:
     """A zstandard dictionary for the ids of texts like these; empty if they are too few to learn from."""
     samples = [ids.tobytes() for ids in encoder.encode(pa.array(texts, pa.large_string()), end)]
@@ -102,7 +121,7 @@ def compress_documents(docs: DataFrame, tokenizer_path: str, end: int, dictionar
     """(doc_id, n_tokens, frame) of ``docs`` (doc_id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(dictionary))
         for whole in batches:
             for batch in slices(whole, "text", SLICE_BYTES):

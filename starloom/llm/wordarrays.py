@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+FILTER_BITS = 1 << 22
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -25,12 +28,15 @@ class Words:
     """All words of a batch of texts in order.
 
     ``start`` holds each word's place in ``data``, ``row`` its text, and
-    ``code`` its number: the word itself is ``distinct[code]``.
+    ``code`` its number: the word itself is ``distinct[code]``.  ``cuts``
+    tells for each place but the last whether a word also ends behind it.
     """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, letters: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, letters: np.ndarray, cuts: np.ndarray | None = None):
         inside = letters[data]
         edge = np.zeros(len(data) + 1, bool)
+        if cuts is not None:
+            edge[1:-1] = cuts
         edge[bounds] = True
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1] | edge[1:-1]
@@ -55,3 +61,20 @@ def codes_of(column: pa.Array, null: str) -> tuple[np.ndarray, list[str]]:
     """A string column as numbers and the list that they point into; nulls read as ``null``."""
     coded = column.cast(pa.large_string()).fill_null(null).dictionary_encode()
     return coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A filter of fixed size that every ``key`` of the table passes, and few others while it holds under a million."""
+    slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    words = (keys.select(F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).collect())
+    found = np.zeros(FILTER_BITS // 64, np.uint64)
+    for row in words:
+        found[row.word] = row.bits & (1 << 64) - 1
+    return found
+
+
+def passes(chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which 64-bit keys pass a filter."""
+    slot = keys & (FILTER_BITS - 1)
+    return (chosen[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1

@@ -5,7 +5,6 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.llm import divergence
 
@@ -48,7 +47,7 @@ def made_up_rows():
     return rows + rows[:20]
 
 
-@pytest.mark.parametrize("digest", [F.xxhash64, lambda term: F.pmod(F.xxhash64(term), F.lit(7))], ids=["64 bits", "7 values"])
+@pytest.mark.parametrize("digest", [divergence.term_digest, lambda term: len(term.encode())], ids=["64 bits", "shared"])
 def test_comparison_matches_brute_force(spark, digest):
     rows = made_up_rows()
     docs = spark.createDataFrame([(1, *row, "x", 2, 3) for row in rows], SCHEMA).repartition(3)
