@@ -239,6 +239,11 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(self.chunks.pieces(text)), np.int32)
 
+    def forget(self) -> None:
+        """Give back the memory of everything remembered about texts; what is known of the vocabulary stays."""
+        for remembered in (self.prefixes, self.pretokens, self.chunks):
+            remembered.clear()
+
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> Encoder:
@@ -269,6 +274,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]).astype(np.int32)
                 flat = np.concatenate([np.empty(0, np.int32), *found])
                 yield _with_column(batch, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
+        encoder.forget()  # Spark keeps the process for other jobs
 
     return docs.mapInArrow(run, _added(docs.schema, ids, T.ArrayType(T.IntegerType())))
 

@@ -106,8 +106,12 @@ def hasher(seed: int, fold: bool = False) -> WordHasher:
     return WordHasher(seed, fold)
 
 
-def slices(batch: pa.RecordBatch, text: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into ones with about ``limit`` bytes of text, or one row."""
+def slices(batch: pa.RecordBatch, text: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into ones with about ``limit`` bytes of text, or one row.
+
+    Memory that Arrow holds free is given back at the end: Spark keeps Python
+    processes for later jobs, and several share an executor.
+    """
     sizes = np.diff(text_bytes(batch.column(text))[1])
     start = total = 0
     for i, size in enumerate(sizes.tolist()):
@@ -117,3 +121,4 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = 8 << 20) -> Iterator[p
         total += size
     if start < batch.num_rows:
         yield batch.slice(start)
+    pa.default_memory_pool().release_unused()

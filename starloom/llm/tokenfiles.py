@@ -113,8 +113,12 @@ def train_dictionary(texts: Iterable[str], encoder: ChunkEncoder, end: int) -> b
         return b""
 
 
-def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
-    return zstandard.ZstdCompressionDict(data) if data else None
+def _dictionary(data: bytes, level: int | None = None) -> zstandard.ZstdCompressionDict | None:
+    """The dictionary, with ``level`` prepared once for compressing many documents."""
+    found = zstandard.ZstdCompressionDict(data) if data else None
+    if found and level is not None:
+        found.precompute_compress(level=level)
+    return found
 
 
 def compress_documents(docs: DataFrame, tokenizer_path: str, end: int, dictionary: bytes) -> DataFrame:
@@ -122,7 +126,7 @@ def compress_documents(docs: DataFrame, tokenizer_path: str, end: int, dictionar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
-        packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(dictionary))
+        packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(dictionary, LEVEL))
         for whole in batches:
             for batch in slices(whole, "text", SLICE_BYTES):
                 found = encoder.encode(batch.column("text"), end)
@@ -171,9 +175,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end: in
     Every task attempt writes a file of its own, and only those of successful
     attempts are listed, so lost executors leave no doubled documents.
     """
-    spark = docs.sparkSession
-    sample = (docs.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES).select("text", F.xxhash64("text").alias("draw"))
-              .orderBy("draw").limit(SAMPLE_DOCUMENTS).collect())
+    drawn = docs.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES).select("text", F.xxhash64("text").alias("draw"))
+    last = drawn.select("draw").orderBy("draw").limit(SAMPLE_DOCUMENTS).agg(F.max("draw")).first()[0]
+    sample = drawn.where(F.col("draw") <= last).limit(SAMPLE_DOCUMENTS).collect() if last is not None else []
     dictionary = train_dictionary([row.text for row in sample], ChunkEncoder(tokenizer_path), end)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
