@@ -516,6 +516,19 @@ WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.Date = f.Date AND n.CompanyID = f.Comp
 """
 
 
+def run_star_schema_literal_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The warehouse load with the historical fact rule, so that its stored results can be reproduced."""
+    return run_star_schema_load(spark, root, warehouse, mode="literal")
+
+
+STAR_SCHEMA_LITERAL_LOAD_SQL = f"""
+WITH n AS ({FACT_LITERAL_LOAD_SQL})
+SELECT * FROM n UNION ALL
+SELECT f.* FROM wh_fact_performance f
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.Date = f.Date AND n.CompanyID = f.CompanyID)
+"""
+
+
 def run_warehouse_key_report(spark: SparkSession, root: str) -> DataFrame:
     """The key report of the warehouse after a load: duplicate, null and orphan keys of every table."""
     wh = seeded_warehouse(spark, root)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from sqlcheck import compare, duck
-from starloom.plans import graphs, loads, mentions, mobility, prices, reports, warehouse
+from starloom.plans import analyses, facts, graphs, loads, mentions, mobility, prices, reports, warehouse
 
 CASES = [
     (mentions.run_monthly_ticker_mentions, mentions.MONTHLY_TICKER_MENTIONS_SQL),
@@ -65,6 +65,11 @@ CASES = [
     (loads.run_stock_staging_append, loads.STOCK_STAGING_APPEND_SQL),
     (loads.run_stock_csv_load_volume_report, loads.STOCK_CSV_LOAD_VOLUME_REPORT_SQL),
     (loads.run_tweets_monthly_folder_write, loads.TWEETS_MONTHLY_FOLDER_WRITE_SQL),
+    (warehouse.run_star_schema_literal_load, warehouse.STAR_SCHEMA_LITERAL_LOAD_SQL),
+    (facts.run_fact_all_companies_load, facts.FACT_ALL_COMPANIES_LOAD_SQL),
+    (facts.run_fact_source_reconciliation, facts.FACT_SOURCE_RECONCILIATION_SQL),
+    (analyses.run_tone_return_study, analyses.TONE_RETURN_STUDY_SQL),
+    (analyses.run_mobility_recovery, analyses.MOBILITY_RECOVERY_SQL),
     (graphs.run_ticker_comention_components, graphs.TICKER_COMENTION_COMPONENTS_SQL),
 ]
 
