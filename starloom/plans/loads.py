@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from starloom.plans.mentions import distinct_tweet_tickers, monthly_ticker_menti
 from starloom.plans.prices import top_monthly_volume
 from starloom.session import materialize, scratch_path
 from starloom.sources import landing
-from starloom.sources.csvfiles import read_price_csv
+from starloom.sources.csvfiles import FILE_NAME, parse_folder
 from starloom.sources.tables import LANDING_LINES, STOCK_PRICES, TWEETS, read_table
 from starloom.sources.warehouse import Warehouse
 
@@ -88,6 +88,10 @@ class StagingTable:
     def read(self) -> DataFrame:
         return self.base.unionByName(self.store.read_appended("rows", self.base.schema))
 
+    def has(self, batch: str) -> bool:
+        """Whether a batch of this name was committed."""
+        return self.store.written_by(f"rows/b={batch}", batch)
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Append ``rows``.
 
@@ -98,15 +102,12 @@ class StagingTable:
         self.store.append("rows", typed, batch or uuid.uuid4().hex)
 
 
-def number_new_prices(staged: DataFrame, parsed: DataFrame, chunk: Column | None = None,
-                      order: str = "line_no") -> DataFrame:
-    """Give parsed price rows ``src_seq`` values after every staged one, in order of file, ``chunk`` and ``order``."""
+def number_new_prices(staged: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Give parsed price rows ``src_seq`` values after every staged one, in order of file and line."""
     top = staged.agg(F.coalesce(F.max("src_seq"), F.lit(0)).alias("m")).first()["m"]
     # Buckets are (file, chunk of lines), so one large file is numbered by many tasks.
-    if chunk is None:
-        chunk = F.floor(F.col("line_no") / F.lit(landing.LINES_PER_CHUNK))
-    bucket = F.struct(F.col("file_name").alias("f"), chunk.alias("c"))
-    numbered = sequential_ids(parsed.withColumn("_bucket", bucket), [order], "_bucket",
+    bucket = F.struct(F.col("file_name").alias("f"), F.floor(F.col("line_no") / F.lit(landing.LINES_PER_CHUNK)).alias("c"))
+    numbered = sequential_ids(parsed.withColumn("_bucket", bucket), ["line_no"], "_bucket",
                               start=int(top) + 1, id_col="src_seq")
     return numbered.select(*STAGING_PRICE_COLUMNS)
 
@@ -129,11 +130,11 @@ def run_stock_staging_append(spark: SparkSession, root: str, staging: str | None
     return stock_staging_append(spark, _price_staging(spark, root, staging), _landing(spark, root))
 
 
-def append_price_folder(staging: StagingTable, folder: str, batch: str | None = None) -> DataFrame:
-    """Append the company-value CSV files in ``folder`` to the staging table and return it."""
-    # Written first, so that the places of the lines are drawn once.
-    parsed = materialize(read_price_csv(staging.base.sparkSession, folder), "price-files")
-    staging.append(number_new_prices(staging.read(), parsed, F.col("block"), "place"), batch)
+def append_price_folder(staging: StagingTable, folder: str, batch: str | None = None, names: str = FILE_NAME) -> DataFrame:
+    """Append the company-value CSV files in ``folder``, each bound by its own header, to the staging table and return it."""
+    parsed = parse_folder(staging.base.sparkSession, folder, landing.PRICE_FILE_PREFIX,
+                          lambda lines: landing.parse_price_files(lines, prefix=""), names)
+    staging.append(number_new_prices(staging.read(), parsed), batch)
     return staging.read()
 
 
@@ -181,6 +182,30 @@ class TweetLoad:
         return monthly_ticker_mentions(self.staged)
 
 
+def append_tweet_records(staging: StagingTable, records: DataFrame, batch: str, outputs: Warehouse) -> None:
+    """Append the records that can be loaded to staging, and the others to table ``tweet_quarantine`` of ``outputs``."""
+    records = records.persist()
+    try:
+        staging.append(landing.bind_tweet_records(records).select(*TWEET_COLUMN_NAMES), batch)
+        outputs.append("tweet_quarantine", landing.rejected_tweet_records(records), batch)
+    finally:
+        records.unpersist()
+
+
+def append_tweet_folder(staging: StagingTable, folder: str, outputs: Warehouse, batch: str | None = None,
+                        names: str = FILE_NAME) -> DataFrame:
+    """Append the tweet exports in ``folder`` to the staging table, without deduplication, and return it.
+
+    Every load adds its records again, unless it names a ``batch`` that was
+    committed before.  Rejected records are kept in ``tweet_quarantine`` with
+    their file and line.
+    """
+    records = parse_folder(staging.base.sparkSession, folder, landing.TWEET_FILE_PREFIX,
+                           lambda lines: landing.tweet_records(lines, prefix=""), names)
+    append_tweet_records(staging, records, batch or uuid.uuid4().hex, outputs)
+    return staging.read()
+
+
 def tweet_csv_load(spark: SparkSession, staging: StagingTable, landing_lines: DataFrame, batch: str | None,
                    outputs: Warehouse) -> TweetLoad:
     """Load tweet exports by position and list the tickers staged.
@@ -189,12 +214,7 @@ def tweet_csv_load(spark: SparkSession, staging: StagingTable, landing_lines: Da
     ``tweet_quarantine`` of ``outputs``; both keep what earlier loads added.
     """
     batch = batch or uuid.uuid4().hex
-    records = landing.tweet_records(landing_lines).persist()
-    try:
-        staging.append(landing.bind_tweet_records(records).select(*TWEET_COLUMN_NAMES), batch)
-        outputs.append("tweet_quarantine", landing.rejected_tweet_records(records), batch)
-    finally:
-        records.unpersist()
+    append_tweet_records(staging, landing.tweet_records(landing_lines), batch, outputs)
     outputs.replace("distinct_tickers", distinct_tweet_tickers(staging.read()), batch)
     return TweetLoad(staging.read(), outputs.read_appended("tweet_quarantine", landing.REJECTED_SCHEMA),
                      outputs.read("distinct_tickers"))

@@ -1,49 +1,56 @@
-"""Reading exported CSV files directly with Spark's CSV source.
+"""Landed CSV files as numbered lines, read straight from their folder.
 
-Use these when the files sit in a folder rather than in a line table.  Plain
-(single-line) files split across tasks; files whose quoted fields hold line
-breaks need ``multi_line=True``, which reads each file in one task, so
-parallelism then comes from the number of files -- convert to Parquet once.
+Files are read in splits, so a large one is spread over many tasks.  A line's
+number is its place in its own split plus the lines of the splits before it;
+only one row for each split is needed for that.  The lines then have the form
+that :mod:`starloom.sources.landing` parses, in batch jobs and streams alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starloom.sources.landing import TWEET_COLUMNS, bind_price_fields, typed
+from starloom.session import materialize
+
+# A file's name within its path, as a regular expression with one group.
+FILE_NAME = r"([^/]+)$"
 
 
-def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Company-value files, each bound by the names in its own header; unknown columns ignored, bad values null.
+def split_lines(reader, folder: str, prefix: str, names: str = FILE_NAME) -> DataFrame:
+    """(path, block, line) of the files in and below ``folder`` whose name starts with ``prefix``.
 
-    Besides the price columns there are ``file_name``, ``block`` and
-    ``place``, which together give the order of the lines.
+    ``reader`` is ``spark.read`` or ``spark.readStream``.  Only line feeds end
+    a line; a carriage return before one stays.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"), F.col("value").alias("text"))
-    # One small row per file: the first line of its first block.
-    headers = lines.where("block = 0").groupBy("file_name").agg(F.min_by("text", "place").alias("first_line"))
-    rows = (lines.join(headers, "file_name").where("text <> first_line and text <> ''")
-            .withColumn("header", F.split("first_line", ",")).withColumn("fields", F.split("text", ",")))
-    return bind_price_fields(rows, ("file_name", "block", "place"))
+    path = F.col("_metadata.file_path")
+    return (reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).load(folder)
+            .where(F.regexp_extract(path, names, 1).startswith(prefix))
+            .select(path.alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) of split lines, numbered from 1 in each file; ``file_name`` is the whole path."""
+    # Written first, so that the places of the lines are drawn once.
+    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "landed-lines")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (placed.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return placed.join(blocks, ["path", "block"]).select(
+        F.col("path").alias("file_name"), (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
-def tweet_csv_schema() -> T.StructType:
-    fields = [T.StructField(name, T.StringType()) for name, _ in TWEET_COLUMNS]
-    return T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
+def short_names(rows: DataFrame, names: str = FILE_NAME) -> DataFrame:
+    """Rows of parsed files with the file's name in place of its path."""
+    return rows.withColumn("file_name", F.regexp_extract("file_name", names, 1))
 
 
-def read_tweet_csv(spark: SparkSession, path: str, escape: str = '"', multi_line: bool = True) -> DataFrame:
-    """Tweet exports bound by position (header skipped), ``\\N`` as null.
+def parse_folder(spark: SparkSession, folder: str, prefix: str, parse: Callable[[DataFrame], DataFrame],
+                 names: str = FILE_NAME) -> DataFrame:
+    """What ``parse`` makes of the numbered lines of the files in ``folder``.
 
-    Rows that do not have exactly 13 fields keep their text in
-    ``_corrupt_record`` and are left out of the typed columns' consumers.
+    Files are told apart by path, so equal names in different folders don't mix.
     """
-    raw = (spark.read.schema(tweet_csv_schema()).option("header", True).option("multiLine", multi_line)
-           .option("escape", escape).option("nullValue", "\\N").option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt_record").csv(path))
-    cols = [typed(F.col(name), type_name).alias(name) for name, type_name in TWEET_COLUMNS]
-    return raw.select(*cols, "_corrupt_record")
+    return short_names(parse(number_lines(split_lines(spark.read, folder, prefix, names))), names)

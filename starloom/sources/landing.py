@@ -93,9 +93,9 @@ def parse_price_files(landing: DataFrame, prefix: str = PRICE_FILE_PREFIX) -> Da
     return bind_price_fields(body.join(headers, "file_name", "inner"))
 
 
-def bind_price_fields(rows: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Columns ``keep`` and the typed price columns of rows that hold their ``fields`` and their file's ``header``."""
-    cols = [F.col(name) for name in keep]
+def bind_price_fields(rows: DataFrame) -> DataFrame:
+    """The typed price columns of rows that hold their ``fields`` and their file's ``header``."""
+    cols = [F.col("file_name"), F.col("line_no")]
     for name, type_name in PRICE_COLUMNS:
         pos = F.array_position(F.transform("header", lambda h: F.trim(h)), name)
         raw = F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))
@@ -103,22 +103,6 @@ def bind_price_fields(rows: DataFrame, keep: tuple[str, ...] = ("file_name", "li
     return rows.select(*cols)
 
 
-def parse_whole_price_files(files: DataFrame, prefix: str = PRICE_FILE_PREFIX) -> DataFrame:
-    """The rows of :func:`parse_price_files` for files that are one row each: ``file_name, content``.
-
-    Every file's lines take the header from the same row, so no join is
-    needed and a stream of files keeps no state.
-    """
-    lines = F.split("content", "\n")
-    rows = (files.where(F.col("file_name").startswith(prefix))
-            .select("file_name", F.split(_without_cr(lines[0]), ",").alias("header"),
-                    F.posexplode(lines).alias("place", "line"))
-            .select("file_name", (F.col("place") + 1).cast("int").alias("line_no"), "header",
-                    _without_cr(F.col("line")).alias("text"))
-            .where((F.col("line_no") > 1) & (F.col("text") != "")))
-    return bind_price_fields(rows.withColumn("fields", F.split("text", ",")))
-
-
 _transition_of_quoted = F.pandas_udf(csvrecords.quote_transitions, T.IntegerType())
 
 
@@ -279,3 +263,12 @@ def rejected_tweet_records(records: DataFrame) -> DataFrame:
               .when(n > len(TWEET_COLUMNS), F.lit("too_many_fields")))
     return (records.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "reason", n.cast("int").alias("field_count"), "raw"))
+
+
+def _parsed_schema(columns: tuple[tuple[str, str], ...]) -> T.StructType:
+    kinds = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "double": T.DoubleType(), "date": T.DateType()}
+    return T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+                         *(T.StructField(name, kinds[kind]) for name, kind in columns)])
+
+
+PARSED_PRICE_SCHEMA, PARSED_TWEET_SCHEMA = _parsed_schema(PRICE_COLUMNS), _parsed_schema(TWEET_COLUMNS)

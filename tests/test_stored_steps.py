@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom import __main__ as cli
 from starloom.plans import loads, mobility, prices, warehouse
+from starloom.sources.landing import PARSED_PRICE_SCHEMA
 from starloom.sources.tables import LANDING_LINES, MOBILITY, STOCK_PRICES, TWEETS, read_table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import jobs
@@ -40,12 +41,15 @@ def test_price_folder_binds_each_file_by_its_own_header(spark, tmp_path):
 
 def test_streamed_price_files_need_no_state(spark, tmp_path):
     _write_files(f"{tmp_path}/in/one")
+    loaded = Warehouse(spark, f"{tmp_path}/out")
     for folder in ("one", "two"):
         if folder == "two":
             _write_files(f"{tmp_path}/in/two")  # the same names arrive again
-        files = jobs.watch_files(spark, f"{tmp_path}/in")
-        jobs.start_price_file_ingest(files, f"{tmp_path}/ckpt", f"{tmp_path}/out").awaitTermination()
-    rows = sorted((r.ticker_symbol, r.line_no, r.close_value) for r in spark.read.parquet(f"{tmp_path}/out").collect())
+        lines = jobs.watch_files(spark, f"{tmp_path}/in", "company_values_")
+        jobs.start_price_file_ingest(lines, f"{tmp_path}/ckpt", loaded).awaitTermination()
+    found = loaded.read_appended("prices", PARSED_PRICE_SCHEMA).collect()
+    rows = sorted((r.ticker_symbol, r.line_no, r.close_value) for r in found)
+    assert {r.file_name for r in found} == set(FILES)
     assert rows == [("AAA", 2, 2), ("AAA", 2, 2), ("AAA", 3, 4), ("AAA", 3, 4), ("BBB", 2, 20), ("BBB", 2, 20)]
     assert not os.path.exists(f"{tmp_path}/ckpt/state")
 
