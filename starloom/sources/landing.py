@@ -18,14 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark import cloudpickle
-
-from starloom.sources import csvrecords
-
-# Ship the small per-line helpers to Python workers by value, so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(csvrecords)
-
 PRICE_FILE_PREFIX = "company_values_"
 TWEET_FILE_PREFIX = "tweets_segmented_toned_priced_"
 
@@ -103,23 +95,39 @@ def bind_price_fields(rows: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
-_transition_of_quoted = F.pandas_udf(csvrecords.quote_transitions, T.IntegerType())
+# The inside of a quoted field up to its closing quote: "" and \" each stand for one quote.
+# Every repetition is possessive, so texts of any length are matched in a loop, without backtracking.
+QUOTED = r'(?:[^"\\]++|\\"|""|\\)*+'
+# A field that ends on its line: quoted (what follows the closing quote belongs to it), plain or empty.
+CLOSED_FIELD = rf'(?:"{QUOTED}"[^,]*+|[^",][^,]*+|)'
+OPENS_QUOTE = rf'(?:{CLOSED_FIELD},)*+"{QUOTED}'
+
+
+def ends_in_quotes(text: Column, starts_in_quotes: bool = False) -> Column:
+    """Whether a text ends inside a quoted field, given whether it starts in one."""
+    pattern = rf'{QUOTED}(?:"[^,]*+,{OPENS_QUOTE})?+' if starts_in_quotes else OPENS_QUOTE
+    return text.rlike(rf"\A{pattern}\z")
 
 
 def _quote_transition(text: Column) -> Column:
-    """A line's effect on the quote state; the text of lines without a quote never leaves the JVM."""
-    has_quote = text.contains('"')
-    keeps_state = F.when(text.isNull(), F.lit(0)).otherwise(F.lit(2))
-    return F.when(has_quote, _transition_of_quoted(F.when(has_quote, text))).otherwise(keeps_state)
+    """A line's effect on the quote state, in two bits.
+
+    Bit 0: it ends inside quotes when it starts outside; bit 1: when it starts inside.
+    """
+    code = ends_in_quotes(text).cast("int") + 2 * ends_in_quotes(text, True).cast("int")
+    return F.when(text.contains('"'), code).otherwise(2)
 
 
-_RECORD_TYPE = T.StructType([
-    T.StructField("fields", T.ArrayType(T.StringType())),
-    T.StructField("open_quote", T.BooleanType()),
-])
+def record_fields(raw: Column) -> Column:
+    """The fields of a whole record; an unquoted ``\\N`` is null, and a quote left open ends with the record."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(rf',("{QUOTED}(?:"[^,]*+)?+|[^",][^,]*+|)'), F.lit(1))
 
+    def value(field: Column) -> Column:
+        inside = F.regexp_replace(F.regexp_extract(field, rf'\A"({QUOTED})', 1), r'\\"|""', '"')
+        behind = F.regexp_replace(field, rf'\A"{QUOTED}"?+', "")
+        return F.when(field.startswith('"'), F.concat(inside, behind)).when(field != "\\N", field)
 
-_split_record = F.pandas_udf(csvrecords.split_records, _RECORD_TYPE)
+    return F.transform(fields, value)
 
 
 # Lines of one file are processed in chunks of this many lines: windows run
@@ -131,7 +139,7 @@ def _quote_states(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Add ``inside``: whether each line starts inside a quoted field.
 
     Each line's effect on the quote state is one of: reset to outside, reset
-    to inside, flip, or keep (two-bit code from :func:`quote_transition`).  The
+    to inside, flip, or keep (two-bit code from :func:`_quote_transition`).  The
     state before a line is the last reset before it, flipped once per flip
     since.  This prefix is computed inside each chunk of lines; each chunk's
     net effect (a reset value or a flip parity) is composed over the chunks
@@ -224,11 +232,8 @@ def tweet_records(landing: DataFrame, prefix: str = TWEET_FILE_PREFIX,
                                            lambda s: s["text"]), "\n").alias("raw"))
              .withColumnRenamed("record_line", "line_no"))
     records = single.unionByName(multi)
-    has_quote = F.col("raw").contains('"')
-    plain = F.transform(F.split("raw", ","), lambda field: F.when(field != "\\N", field))
-    return records.withColumn("_rec", _split_record(F.when(has_quote, F.col("raw")))).select(
-        "file_name", "line_no", "raw", F.when(has_quote, F.col("_rec.fields")).otherwise(plain).alias("fields"),
-        (has_quote & F.col("_rec.open_quote")).alias("open_quote"))
+    return records.select("file_name", "line_no", "raw", record_fields(F.col("raw")).alias("fields"),
+                          ends_in_quotes(F.col("raw")).alias("open_quote"))
 
 
 def bind_tweet_records(records: DataFrame) -> DataFrame:

@@ -1,26 +1,16 @@
-"""Small per-line helpers for optionally quoted CSV text.
+"""Optionally quoted CSV text read character by character, for comparison with the parser's expressions.
 
-Spark does the distribution: it groups lines by file, orders them, stitches
-records that continue across lines and binds fields to columns.  These
-helpers only answer two local questions for one string:
-
-* :func:`quote_transition` -- given whether a physical line starts inside a
-  quoted field, does it end inside one?
-* :func:`split_record` -- the fields of one complete record.
-
-Format: fields separated by ``,``; a field may be enclosed in ``"``; inside
-quotes ``""`` and ``\\"`` each stand for one quote and a newline continues the
-field; an unquoted ``\\N`` is null.
+Fields are separated by ``,``; a field may be enclosed in ``"``; inside quotes
+``""`` and ``\\"`` each stand for one quote and a newline continues the field;
+an unquoted ``\\N`` is null.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-
 START, UNQUOTED, QUOTED, CLOSED = 0, 1, 2, 3
 
 
-def _scan(text: str, inside: bool, fields: list | None = None):
+def scan(text: str, inside: bool, fields: list | None = None):
     """Run the field state machine over ``text``.
 
     Returns the final state; when ``fields`` is a list, completed fields are
@@ -67,26 +57,14 @@ def quote_transition(text: str) -> int:
     Bit 0: ends inside quotes when the line starts outside; bit 1: ends inside
     quotes when the line starts inside a quoted field.
     """
-    out_end = _scan(text, False) == QUOTED
-    in_end = _scan(text, True) == QUOTED
+    out_end = scan(text, False) == QUOTED
+    in_end = scan(text, True) == QUOTED
     return int(out_end) | (int(in_end) << 1)
 
 
 def split_record(text: str) -> tuple[list[str | None], bool]:
     """Fields of one record and whether it ends inside an open quote."""
     fields: list = []
-    state = _scan(text, False, fields)
+    state = scan(text, False, fields)
     values = [None if (not q and v == "\\N") else v for v, q in fields]
     return values, state == QUOTED
-
-
-def quote_transitions(lines: pd.Series) -> pd.Series:
-    return lines.map(lambda s: quote_transition(s) if s is not None else 0).astype("int32")
-
-
-def split_records(records: pd.Series) -> pd.DataFrame:
-    parsed = [split_record(r) if r is not None else ([], False) for r in records]
-    return pd.DataFrame({
-        "fields": [p[0] for p in parsed],
-        "open_quote": [p[1] for p in parsed],
-    })

@@ -1,11 +1,14 @@
 """The distributed tweet-file parser against a sequential reading of each file."""
 
+import random
+
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from csvreading import QUOTED, quote_transition, scan, split_record
 from starloom.plans import loads
 from starloom.sources import landing
-from starloom.sources.csvrecords import QUOTED, _scan, split_record
 
 
 def sequential_parse(root):
@@ -29,7 +32,7 @@ def sequential_parse(root):
             else:
                 cur[1].append(text)
             raw = "\n".join(cur[1])
-            if _scan(raw, False) != QUOTED:
+            if scan(raw, False) != QUOTED:
                 values, _ = split_record(raw)
                 (ok if len(values) == 13 else bad)[(f, cur[0])] = values
                 cur = None
@@ -59,3 +62,21 @@ def test_tweet_load_appends_and_reports(spark, sf001):
     staged = base.unionByName(landing.parse_tweet_files(spark.read.parquet(f"{sf001}/landing_lines.parquet"))
                               .select(*base.columns))
     assert report == {tuple(r) for r in monthly_ticker_mentions(staged).collect()}
+
+
+def test_expressions_match_reading_by_character(spark):
+    draw = random.Random(6)
+    texts = ["".join(draw.choice('"",\\\\aN \n') for _ in range(draw.randint(0, 12))) for _ in range(4000)]
+    texts += ['"' + '""' * 50_000 + '",x', '"' + '\\"a' * 50_000, ('"a",' * 30_000) + "b", "\\N," * 3 + "é"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select(
+        "text", landing.record_fields(F.col("text")).alias("fields"), landing.ends_in_quotes(F.col("text")).alias("open"),
+        landing.ends_in_quotes(F.col("text"), True).alias("stays")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert (row.fields, row.open) == split_record(row.text)
+        assert int(row.open) + 2 * int(row.stays) == quote_transition(row.text)
+
+
+def test_no_line_leaves_the_jvm(spark, sf001):
+    plan = loads.run_tweet_file_parse(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan

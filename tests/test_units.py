@@ -5,12 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+import csvreading
 from starloom.functions import epochs, rules, tags
 from starloom.operators.checks import orphans, primary_key_violations
 from starloom.operators.fill import fill_forward_global
 from starloom.operators.merge import DuplicateKeyError, assert_unique_keys, sequential_ids, upsert
 from starloom.plans import mentions, mobility, warehouse
-from starloom.sources import csvrecords
 
 TWEET_SCHEMA = ("ID bigint, Date bigint, Text string, Likes int, Retweets int, Replies int, Quotes int, "
                 "Ticker string, Hashtag string, SegmentedText string, Segmented string, Tone string, price double")
@@ -70,14 +70,14 @@ def test_cashtags_and_hashtags(spark):
     ('a,"open', ["a", "open"], True),
 ])
 def test_split_record(text, fields, open_quote):
-    assert csvrecords.split_record(text) == (fields, open_quote)
+    assert csvreading.split_record(text) == (fields, open_quote)
 
 
 def test_quote_transition_codes():
     # Outside quotes a plain line stays outside; inside a quoted field it stays inside.
-    assert csvrecords.quote_transition("plain,line") == 0b10
-    assert csvrecords.quote_transition('a,"open') & 1 == 1
-    assert csvrecords.quote_transition('closes",b') & 2 == 0
+    assert csvreading.quote_transition("plain,line") == 0b10
+    assert csvreading.quote_transition('a,"open') & 1 == 1
+    assert csvreading.quote_transition('closes",b') & 2 == 0
 
 
 def test_tweet_file_records(spark):
