@@ -3,7 +3,7 @@
 Each known sentence that stands in a document, apart from case, punctuation and
 line breaks, becomes that sentence's identifier.  Notices such as "licensed
 under" become the licences they name.  Rules then name the licence that a
-sequence of identifiers stands for.  ``licencetable`` holds all of them; a name
+sequence of identifiers stands for; other text may stand between them.  ``licencetable`` holds all of them; a name
 without the version that tells its licences apart, as in "the BSD license",
 stands for none.
 """
@@ -25,12 +25,15 @@ SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n+")
 NOT_WORD = re.compile(r"[^0-9a-z]+")
 OR_LATER = re.compile(r"(?<=\d)\+")
 VERSION = re.compile(r"v(?=\d)")
-#: At most so many other sentences or lines may stand between two sentences of one licence.
-GAP = 2
+#: A field that names a licence, as in "License: MIT".
+FIELD = re.compile(r"""\blicen[cs]es?["']?\s*[:=]""", re.IGNORECASE)
+LICENSED = re.compile(" licensed(?= )")
+#: Room for the longest licence name in front of "licensed".
+NAME_CHARS = 200
 #: Lower-case texts without any of these hold no known sentence or notice.
 CLUES = ("licen", "permission", "redistribution", "unencumbered", "waived", "advertising", "misrepresented", "endorse",
          "under", "subject", "governed", "covered")
-FREE_NAME = r"(?: [^ ]+){1,12}?"
+FREE_NAME = r"(?: [^ ]+){1,40}?"
 #: What may stand between a notice's phrase and the name, and between two names.
 FILLING = re.compile(r"(?: (?:the|a|an|terms|conditions|and|or|of|either|both|your|choice|under|open|source|permissive))*"
                      r"(?= )")
@@ -79,11 +82,20 @@ class LicenceScanner:
             yield at, end, name
             at = end
 
+    def _named_before(self, words: str, end: int) -> tuple[int, int, str] | None:
+        """The licence whose name stands right before a place, as in "MIT licensed"."""
+        start = max(0, end - NAME_CHARS)
+        hits = [(hit.start(), name) for name, known in self.names for hit in known.finditer(words, start, end + 1)
+                if hit.end() == end]
+        at, name = min(hits, default=(0, None))
+        return (at, end, name) if name and not words[:at].endswith((" not", " never")) else None
+
     def identifiers(self, text: str) -> list[tuple[int, int, str]]:
         """Known sentences in order: the first of its sentences and lines, the one behind its last, and its name."""
         lower = text.lower()
         if not any(clue in lower for clue in CLUES):
             return []
+        text = FIELD.sub("license field: ", text)
         units, starts, length = [], [], 0
         for unit in map(normalise, SENTENCE_END.split(text)):
             starts.append(length)
@@ -95,6 +107,10 @@ class LicenceScanner:
                  for name, known in self.sentences for hit in known.finditer(words)]
         for lead in self.leads.finditer(words):
             spans += [(at, lead.start(), end, name) for at, end, name in self._named(words, lead.end())]
+        for hit in LICENSED.finditer(words):
+            named = self._named_before(words, hit.start())
+            if named:
+                spans.append((named[0], *named))
         found, behind = [], 0
         # Of sentences that overlap, the first counts, and of those the longest.
         for at, first, end, name in sorted(spans, key=lambda span: (span[0], -span[2])):
@@ -110,8 +126,7 @@ class LicenceScanner:
         while at < len(found):
             for name, sequence in self.rules:
                 part = found[at:at + len(sequence)]
-                near = all(b[0] - a[1] <= GAP for a, b in zip(part, part[1:]))
-                if near and tuple(name for _, _, name in part) == sequence:
+                if tuple(name for _, _, name in part) == sequence:
                     result.append((name, part[0][0]))
                     at += len(sequence)
                     break

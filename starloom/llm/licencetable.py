@@ -2,11 +2,12 @@
 
 Entries are plain text.  Case, punctuation, line breaks and the word "version"
 before a number don't matter.  ``[a|b]`` stands for either text, of which one
-may be empty, and ``{name}`` for a free name of up to twelve words.
+may be empty, and ``{name}`` for a free name of up to forty words.
 """
 
 from __future__ import annotations
 
+_WEB = "[https://|http://|] [www.|]"
 _LATER = ("[or later|or newer|or any later version|or at your option any later version"
           "|or at your option any later|and later|and above]")
 _FOUNDATION = "as published by the Free Software Foundation"
@@ -20,6 +21,7 @@ def _gnu(licence: str, short: str, long: str, version: str) -> dict[str, tuple[s
              f"version {number} of the {full}", f"version {number} of the [GNU|] {short}")
     notices = (f"{full} {_FOUNDATION} [either|] version {number} [of the license|]",
                f"{full} version {number} {_FOUNDATION}", f"version {number} of the {full} {_FOUNDATION}")
+    names += (f"{_WEB} gnu.org/licenses/{short}-{version}",)
     return {f"{licence}-{version}": tuple(f"{n} [only|]" for n in (*names, *notices)),
             f"{licence}-{version}-or-later": tuple(f"{n} {_LATER}" for n in (*names, *notices))}
 
@@ -32,13 +34,13 @@ _CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 def _creative_commons(terms: str, version: str) -> tuple[str, ...]:
     words = " ".join(_CC_WORDS[t] for t in terms.split("-"))
-    return (f"[CC|Creative Commons] {terms} {version}",
+    return (f"[CC|Creative Commons] {terms} {version}", f"{_WEB} creativecommons.org/licenses/{terms}/{version}",
             f"[Creative Commons|CC] {words} {version}", f"[Creative Commons|CC] {words} [License|] [CC|] {terms} {version}")
 
 
 #: Names of each licence, as they follow a phrase of LEADS.
 NAMES = {
-    "MIT": ("MIT [License|]", "[MIT|] Expat License"),
+    "MIT": ("MIT [License|]", "[MIT|] Expat License", f"{_WEB} opensource.org/[license|licenses]/MIT"),
     "MIT-0": ("MIT-0", "MIT No Attribution [License|]"),
     "ISC": ("ISC [License|]",),
     "0BSD": ("0BSD [License|]", "BSD Zero Clause License", "Zero-Clause BSD [License|]"),
@@ -50,7 +52,8 @@ NAMES = {
     "BSD-4-Clause": ("BSD 4-Clause [Original or Old|] [License|]", "[4|four]-clause BSD [License|]",
                      "Original BSD License"),
     "Apache-1.1": ("Apache [Software|] License version 1.1", "Apache 1.1 [License|]"),
-    "Apache-2.0": ("Apache [Software|] License version 2[.0|]", "Apache version 2[.0|] [License|]", "ASL version 2[.0|]"),
+    "Apache-2.0": ("Apache [Software|] License version 2[.0|]", "Apache version 2[.0|] [License|]", "ASL version 2[.0|]",
+                   f"{_WEB} apache.org/licenses/LICENSE-2.0"),
     **_gnu("GPL", "GPL", "[GNU|] General Public License", "1.0"),
     **_gnu("GPL", "GPL", "[GNU|] General Public License", "2.0"),
     **_gnu("GPL", "GPL", "[GNU|] General Public License", "3.0"),
@@ -72,7 +75,8 @@ NAMES = {
     "WTFPL": ("WTFPL", "Do What The Fuck You Want To Public License"),
     "Unlicense": ("Unlicense [License|]",),
     "CC0-1.0": ("[Creative Commons|] CC0 [License|] [version 1.0|] [Universal|]",
-                "Creative Commons Zero [License|] [version 1.0|] [Universal|]"),
+                "Creative Commons Zero [License|] [version 1.0|] [Universal|]",
+                f"{_WEB} creativecommons.org/publicdomain/zero/1.0"),
     **{f"CC-{t}-{v}": _creative_commons(t, v) for t in _CC_TERMS for v in _CC_VERSIONS},
 }
 
@@ -82,6 +86,7 @@ LEADS = (
     "is free software you [can|may] redistribute it and/or modify it under",
     "[subject to|governed by|covered by]",
     "SPDX-License-Identifier",
+    "license field",
 )
 
 #: Sentences of licence texts and of notices that don't name their licence after a phrase of LEADS.
@@ -126,6 +131,9 @@ SENTENCES = {
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc0-waiver": "To the extent possible under law, {name} [has|have] waived all copyright and related or neighboring "
                   "rights to",
+    # Stands in section 13 of the GPL and the AGPL, and licenses nothing.
+    "gnu-combined": "with a work licensed under version 3 of the GNU [Affero|] General Public License into a single "
+                    "combined work",
     "apache-2-title": "Apache License Version 2.0, January 2004",
     "gpl-2-title": "GNU General Public License Version 2, June 1991",
     "gpl-3-title": "GNU General Public License Version 3, 29 June 2007",

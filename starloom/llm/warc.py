@@ -18,15 +18,17 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import materialize, scratch_path
+from starloom.llm.folders import new_folder
+from starloom.session import materialize
 
 MAGIC = b"\x1f\x8b\x08"
 BLOCK = 1 << 20
 ARCHIVE_BYTES = 256 << 20
 SPLIT_BYTES = 16 << 20
+MOST_TASKS = 50_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
            "refers_to long, payload binary")
@@ -207,18 +209,14 @@ def read_archives(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES,
                 if rows:
                     yield pack(rows)
 
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(run, RECORDS)
-
-
-def archive_folder(spark: SparkSession) -> str:
-    """A new folder for archives under the session's shared folder, as a URI."""
-    path = scratch_path(spark, "warc")
-    return path if ":" in path.split("/")[0] else f"file://{path}"
+    # A fixed number of tasks: going by the size of this short list, all ranges would fall to one.
+    tasks = min(max(1, ranges.count()), MOST_TASKS)
+    return ranges.repartition(tasks).mapInArrow(run, RECORDS)
 
 
 def run_page_archives(spark, data_root: str) -> DataFrame:
     """Archive all pages as WARC, read the archives back and report every record."""
-    folder = archive_folder(spark)
+    folder = new_folder(spark, "warc")
     files = write_archives(spark.read.parquet(f"{data_root}/pages.parquet"), folder)
     return read_archives(files, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

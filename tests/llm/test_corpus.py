@@ -7,6 +7,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm.folders import new_folder
 from starloom.llm import languages, licences, sharding, warc
 
 
@@ -95,6 +96,16 @@ GNU_NOTICE = ("This {0} is free software; you can redistribute it and/or\nmodify
     (BSD_TEXT + "\nNeither the name of Google Inc. nor the names of its contributors may be used to endorse or promote\n"
      "products derived from this software without specific prior written permission.", ["BSD-3-Clause"]),
     ("This project is licensed under the MIT License.", ["MIT"]),
+    ("License: MIT", ["MIT"]), ('"license": "Apache-2.0"', ["Apache-2.0"]), ("This project is MIT licensed.", ["MIT"]),
+    ("It is not MIT licensed.", []), ("Our licence: to be decided. MIT students wrote it.", []),
+    ("licensed under https://creativecommons.org/licenses/by/4.0/", ["CC-BY-4.0"]),
+    ("Licensed under http://www.apache.org/licenses/LICENSE-2.0", ["Apache-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n13. Use with the GNU Affero General Public License.\n"
+     "you have permission to link or combine any covered work with a work licensed under version 3 of the GNU Affero "
+     "General Public License into a single combined work, and to convey the resulting work.", ["GPL-3.0"]),
+    (BSD_TEXT + "\n# one\n# two\n# three\n# four\nThe name of Acme may not be used to endorse or promote products derived "
+     "from this software without specific prior written permission.",
+     ["BSD-3-Clause"]),
     ("This project is licensed under the MIT Licence - see the LICENSE.md file for details.", ["MIT"]),
     (GNU_NOTICE.format("program", "", "2"), ["GPL-2.0-or-later"]),
     (GNU_NOTICE.format("program", "", "3"), ["GPL-3.0-or-later"]),
@@ -125,3 +136,12 @@ def test_common_licences_and_notices(text, expected):
 def test_no_known_sentence_is_skipped_at_first_look():
     texts = [*licences.SENTENCES.values(), *licences.LEADS]
     assert [text for text in texts if not any(clue in text.lower() for clue in licences.CLUES)] == []
+
+
+def test_archives_are_read_by_many_tasks(spark):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", f"page {i} " * 40) for i in range(300)], "page_id long, url string, html string")
+    folder = new_folder(spark, "warc-test")
+    files = warc.write_archives(pages, folder)
+    found = warc.read_archives(files, folder, split_bytes=500).withColumn("task", F.spark_partition_id())
+    assert found.select("task").distinct().count() > 50
+    assert sorted(r.page_id for r in found.collect()) == list(range(300))
