@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.fill import fill_constant, fill_forward_global, fill_forward_within
 from starloom.operators.latest import last_non_null_per_key, latest_per_key
-from starloom.session import scratch_path
+from starloom.session import materialize, scratch_path
 from starloom.sources.tables import ALL_MOBILITY_MEASURES, MOBILITY, MOBILITY_MEASURES, RETAIL, read_table
 from starloom.sources.warehouse import Warehouse
 
@@ -131,7 +131,8 @@ def clean_mobility_trends(mobility: DataFrame, country: str = DEFAULT_COUNTRY, r
     The fill order is (date, src_seq) with no grouping, so values carry across
     places as in a single ordered table; leading nulls stay null.
     """
-    scan = mobility_region_scan(mobility, country, region, first, last)
+    # Written once: the profile and both steps of the fill read the slice, not the whole table.
+    scan = materialize(mobility_region_scan(mobility, country, region, first, last), "region-slice")
     profile = null_profile(scan, ["date", *SHORT_NAMES])
     filled = fill_forward_global(scan, FORWARD_FILLED, bucket="date", tiebreak="src_seq")
     cleaned = fill_constant(filled, ZERO_FILLED, 0).select("src_seq", "date", *SHORT_NAMES)
