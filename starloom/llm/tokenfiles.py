@@ -69,9 +69,10 @@ class ChunkEncoder:
 
     def _chunks(self, chunks: list[str]) -> list[bytes]:
         """The ids of each chunk, four bytes each."""
+        if len(self.known) > CACHED_CHUNKS:
+            # Keep what this batch uses: mostly the words that are common everywhere.
+            self.known = {c: self.known[c] for c in chunks if c in self.known}
         known = self.known
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
         new = [c for c in chunks if c not in known]
         fresh: dict[str, bytes] = {}
         for start in range(0, len(new), ENCODED_AT_ONCE):
