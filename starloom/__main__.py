@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from starloom.plans import analyses, facts, graphs, loads, mentions, mobility, models, prices, reports, warehouse
+from starloom.plans import analyses, facts, graphs, loads, mentions, mobility, models, prices, reports, risk, upkeep, warehouse
 
-MODULES = (mentions, prices, mobility, warehouse, facts, reports, analyses, loads, graphs, models)
+MODULES = (mentions, prices, mobility, warehouse, facts, upkeep, reports, analyses, risk, loads, graphs, models)
 
 
 def jobs() -> dict:

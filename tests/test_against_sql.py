@@ -5,7 +5,8 @@ import os
 import pytest
 
 from sqlcheck import compare, duck
-from starloom.plans import analyses, facts, graphs, loads, mentions, mobility, prices, reports, warehouse
+from starloom.plans import (analyses, facts, graphs, loads, mentions, mobility, prices, reports, risk, upkeep,
+                            warehouse)
 
 CASES = [
     (mentions.run_monthly_ticker_mentions, mentions.MONTHLY_TICKER_MENTIONS_SQL),
@@ -70,6 +71,11 @@ CASES = [
     (facts.run_fact_source_reconciliation, facts.FACT_SOURCE_RECONCILIATION_SQL),
     (analyses.run_tone_return_study, analyses.TONE_RETURN_STUDY_SQL),
     (analyses.run_mobility_recovery, analyses.MOBILITY_RECOVERY_SQL),
+    (risk.run_ticker_risk_report, risk.TICKER_RISK_REPORT_SQL),
+    (risk.run_return_correlation_pairs, risk.RETURN_CORRELATION_PAIRS_SQL),
+    (upkeep.run_clean_price_publish, upkeep.CLEAN_PRICE_PUBLISH_SQL),
+    (upkeep.run_fact_mobility_load, upkeep.FACT_MOBILITY_LOAD_SQL),
+    (upkeep.run_warehouse_repair, upkeep.WAREHOUSE_REPAIR_SQL),
     (graphs.run_ticker_comention_components, graphs.TICKER_COMENTION_COMPONENTS_SQL),
 ]
 
