@@ -21,7 +21,7 @@ from starloom.plans.mobility import mobility_georgia_daily
 from starloom.plans.sqlparts import SQL_UTC_DAY
 from starloom.plans.warehouse import (DIM_COMPANY, DIM_COMPANY_BUILD_SQL, DIM_DATE, FACT, FACT_COLUMNS, FACT_KEYED_BUILD_SQL,
                                       FACT_KEYS, calendar_rows, create_tables, dim_company_build, dim_date_upsert,
-                                      fact_keyed_build, fact_merge, seeded_warehouse)
+                                      fact_keyed_build, merge_facts, seeded_warehouse)
 from starloom.session import materialize
 from starloom.sources.tables import MOBILITY, RETAIL, STOCK_PRICES, TWEETS, WH_FACT, read_table
 from starloom.sources.warehouse import Warehouse
@@ -66,7 +66,7 @@ def load_all_companies(wh: Warehouse, tweets: DataFrame, prices: DataFrame, mobi
     if not wh.written_by(FACT, run):
         facts = materialize(all_company_facts(wh.read(DIM_COMPANY), tweets, prices, mobility), "company-facts")
         wh.replace(DIM_DATE, dim_date_upsert(wh.read(DIM_DATE), calendar_rows(facts.select("Date").distinct())), run)
-        wh.replace(FACT, fact_merge(wh.read(FACT), facts), run)
+        merge_facts(wh, facts, run)
     return wh.read(FACT)
 
 

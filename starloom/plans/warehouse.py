@@ -325,30 +325,32 @@ FACT_SCAN_SQL = "SELECT Date, CompanyID, StockPerformance, SocialMentions, Mobil
 FACT_MERGE_WINDOW = (dt.date(2020, 3, 16), dt.date(2020, 4, 15))
 
 
-def fact_merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a fact batch; a batch repeating a key is an error.
+def merge_facts(wh: Warehouse, batch: DataFrame, run: str) -> bool:
+    """Upsert a fact batch into the stored fact table; a batch repeating a key is an error.
 
-    The batch is small and used three times, so it is written once first.
+    Only the months of the batch are written.  The batch is small and used
+    several times, so it is stored first.  False when ``run`` already did it.
     """
-    batch = materialize(batch, "fact-batch")
+    if wh.written_by(FACT, run):
+        return False
+    batch = materialize(batch.select(*FACT_COLUMNS), "fact-batch")
     assert_unique_keys(batch, FACT_KEYS)
-    return upsert(current.select(*FACT_COLUMNS), batch.select(*FACT_COLUMNS), list(FACT_KEYS))
+    return wh.merge(FACT, batch, FACT_KEYS, "Date", run)
 
 
-def fact_incremental_merge(current: DataFrame, tweets: DataFrame, prices: DataFrame, mobility: DataFrame,
+def fact_incremental_merge(wh: Warehouse, tweets: DataFrame, prices: DataFrame, mobility: DataFrame, run: str,
                            window=FACT_MERGE_WINDOW) -> DataFrame:
-    """Merge the keyed facts of a date window into the stored fact table."""
+    """Merge the keyed facts of a date window into the stored fact table, and return it."""
     first, last = window
     batch = fact_keyed_build(tweets, prices, mobility).where(F.col("Date").between(F.lit(first), F.lit(last)))
-    return fact_merge(current, batch)
+    merge_facts(wh, batch, run)
+    return wh.read(FACT)
 
 
 def run_fact_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     wh = seeded_warehouse(spark, root)
-    merged = fact_incremental_merge(wh.read(FACT), read_table(spark, root, TWEETS),
-                                    read_table(spark, root, STOCK_PRICES), read_table(spark, root, MOBILITY))
-    wh.replace(FACT, merged, "fact-incremental-merge")
-    return wh.read(FACT)
+    return fact_incremental_merge(wh, read_table(spark, root, TWEETS), read_table(spark, root, STOCK_PRICES),
+                                  read_table(spark, root, MOBILITY), "fact-incremental-merge")
 
 
 FACT_INCREMENTAL_MERGE_SQL = f"""
@@ -468,8 +470,8 @@ def star_schema_load(wh: Warehouse, tweets: DataFrame, prices: DataFrame, mobili
                      run: str | None = None, mode: str = "keyed") -> LoadResult:
     """Load dimensions, then the fact, into ``wh``, and report the keys of all tables; safe to repeat and to resume.
 
-    ``mode`` picks the fact build, ``keyed`` or ``literal``.  Each table is
-    replaced atomically.  Every call is a load of its own, so changed sources
+    ``mode`` picks the fact build, ``keyed`` or ``literal``.  Each table
+    changes atomically.  Every call is a load of its own, so changed sources
     reach the tables.  To resume a load that stopped part-way, name it with
     ``run`` both times: tables it already wrote are then skipped.
     """
@@ -479,8 +481,7 @@ def star_schema_load(wh: Warehouse, tweets: DataFrame, prices: DataFrame, mobili
     wh.replace(DIM_DATE, dim_date_upsert(wh.read(DIM_DATE), dim_date_build(tweets, prices)), run)
     wh.replace(DIM_MOBILITY, dim_mobility_upsert(wh.read(DIM_MOBILITY)), run)
     wh.replace(DIM_COMPANY, seed_companies(wh.read(DIM_COMPANY)), run)
-    if not wh.written_by(FACT, run):
-        wh.replace(FACT, fact_merge(wh.read(FACT), build(tweets, prices, mobility)), run)
+    merge_facts(wh, build(tweets, prices, mobility), run)
     wh.replace(KEY_REPORT, key_report(*map(wh.read, (DIM_COMPANY, DIM_DATE, DIM_MOBILITY, FACT))), run)
     return LoadResult(wh)
 
