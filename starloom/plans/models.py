@@ -17,6 +17,7 @@ from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexToken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.latest import latest_per_key
 from starloom.plans.mentions import tweet_dedup
 from starloom.plans.mobility import mobility_latest_revision
 from starloom.plans.reports import company_daily_panel
@@ -140,7 +141,12 @@ CLUSTER_MEASURES = ALL_MOBILITY_MEASURES
 
 
 def place_curves(mobility: DataFrame, span=CLUSTER_SPAN) -> tuple[DataFrame, list[str]]:
-    """One row per place: weekly mean of each measure over ``span`` as columns (nulls as 0)."""
+    """One row per place: weekly mean of each measure over ``span`` as columns.
+
+    Where a place has no value, the mean of all places stands in, so that
+    missing data neither draws places together nor sets them apart.  The
+    means are one row, with a value for each week and measure.
+    """
     first, last = span
     weeks = []
     d = first - dt.timedelta(days=first.weekday())
@@ -152,8 +158,10 @@ def place_curves(mobility: DataFrame, span=CLUSTER_SPAN) -> tuple[DataFrame, lis
             .withColumn("week", F.date_trunc("week", "date").cast("date")))
     weekly = rows.groupBy("place_id", "week").agg(*[F.avg(m).alias(m) for m in CLUSTER_MEASURES])
     wide = weekly.groupBy("place_id").pivot("week", weeks).agg(*[F.first(m).alias(m) for m in CLUSTER_MEASURES])
-    feature_cols = [c for c in wide.columns if c != "place_id"]
-    return wide.fillna(0.0, subset=feature_cols), feature_cols
+    names = [f"f{i}" for i in range(len(wide.columns) - 1)]
+    wide = materialize(wide.toDF("place_id", *names), "place-curves")
+    means = wide.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in names]).first().asDict()
+    return wide.fillna(means), names
 
 
 def mobility_place_clusters(mobility: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
@@ -162,16 +170,15 @@ def mobility_place_clusters(mobility: DataFrame, k: int = 6, seed: int = 42) ->
     Curves are standardised per feature so that clusters follow the shape and
     level of change, not the measure with the widest range.
     """
-    wide, cols = place_curves(mobility)
-    renamed = wide.select("place_id", *[F.col(f"`{c}`").alias(f"f{i}") for i, c in enumerate(cols)])
+    curves, cols = place_curves(mobility)
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=[f"f{i}" for i in range(len(cols))], outputCol="raw"),
+        VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
-    model = pipeline.fit(renamed)
-    places = mobility.select("place_id", "country_region", "sub_region_1", "sub_region_2").dropDuplicates(["place_id"])
-    return model.transform(renamed).select("place_id", "cluster").join(places, "place_id", "left")
+    model = pipeline.fit(curves)
+    places = latest_per_key(mobility, ["place_id"], "src_seq", ["country_region", "sub_region_1", "sub_region_2"])
+    return model.transform(curves).select("place_id", "cluster").join(places, "place_id", "left")
 
 
 def run_mobility_place_clusters(spark: SparkSession, root: str) -> DataFrame:
