@@ -70,15 +70,6 @@ def company_id(company: Column) -> Column:
     return expr
 
 
-def company_ticker(company: Column) -> Column:
-    """Ticker of a company name from :data:`COMPANIES`; null for others."""
-    expr = None
-    for _, name, ticker in COMPANIES:
-        cond = company == F.lit(name)
-        expr = F.when(cond, F.lit(ticker)) if expr is None else expr.when(cond, F.lit(ticker))
-    return expr
-
-
 def ticker_key(ticker: Column) -> Column:
     """Natural key of a ticker symbol: trimmed of white space and upper-cased."""
     return F.upper(F.trim(ticker))

@@ -39,16 +39,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``root`` (lazy; pruned by Catalyst)."""
     return spark.read.parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy handles on the input tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
