@@ -1,9 +1,8 @@
 """Keep one row per key: the row that sorts last by an ordering column.
 
-Written as ``max_by`` over a struct of the remaining columns, so Spark runs a
-partial (map-side) aggregation before the shuffle: a key holding a third of
-all rows is reduced to one row per input partition first, and no sort or
-window is needed.
+Written as an aggregate over structs, so Spark runs a partial (map-side)
+aggregation before the shuffle: a key holding a third of all rows is reduced
+to one row per input partition first, and no window is needed.
 """
 
 from __future__ import annotations
@@ -20,19 +19,23 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column | str | Seq
 
     ``order`` is one column or several compared in turn (later ones break
     ties), such as a load sequence number; a null sorts below every value.
-    Nulls in value columns are carried over as they are.
+    Nulls in value columns are carried over as they are.  If ``order`` names
+    every value column, each value is shuffled only once.
     """
     orders = [order] if isinstance(order, (str, Column)) else list(order)
     value_cols = [c for c in (columns or df.columns) if c not in keys]
-    packed = F.struct(*[F.col(c) for c in value_cols])
     parts = []
     for i, o in enumerate(orders):
         oc = F.col(o) if isinstance(o, str) else o
         parts += [oc.isNotNull().alias(f"p{i}"), oc.alias(f"v{i}")]
     rank = F.struct(*parts)
-    return (df.groupBy(*keys)
-            .agg(F.max_by(packed, rank).alias("_row"))
-            .select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in value_cols]))
+    fields = {o: f"v{i}" for i, o in enumerate(orders) if isinstance(o, str)}
+    if all(c in fields for c in value_cols):
+        row = F.max(rank)
+    else:
+        row, fields = F.max_by(F.struct(*[F.col(c) for c in value_cols]), rank), {c: c for c in value_cols}
+    return (df.groupBy(*keys).agg(row.alias("_row"))
+            .select(*[F.col(k) for k in keys], *[F.col(f"_row.{fields[c]}").alias(c) for c in value_cols]))
 
 
 def last_non_null_per_key(df: DataFrame, keys: Sequence[str], value: str, order: str,

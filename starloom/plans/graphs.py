@@ -23,7 +23,7 @@ def ticker_groups(tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``memberships`` has one row per (distinct ticker set of two or more, member)
     with ``weight`` = the number of tweets carrying exactly that set.
     """
-    sets = tweet_dedup(tweets).select(F.array_sort(tags.cashtags(F.col("Text"))).alias("tickers"))
+    sets = tweet_dedup(tweets, ["Text"]).select(F.array_sort(tags.cashtags(F.col("Text"))).alias("tickers"))
     nodes = sets.select(F.explode("tickers").alias("node")).distinct()
     groups = (sets.where(F.size("tickers") >= 2)
               .groupBy(F.concat_ws(" ", "tickers").alias("group"))

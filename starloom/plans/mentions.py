@@ -10,6 +10,7 @@ ticker holding a large share of all rows is combined before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,7 +122,7 @@ GROUP BY 1, 2
 
 def cashtag_daily_counts(tweets: DataFrame) -> DataFrame:
     """Distinct tweets per UTC day and cashtag; a tweet counts once per ticker it carries."""
-    one = _valid_date(tweet_dedup(tweets))
+    one = _valid_date(tweet_dedup(tweets, ["Date", "Text"]))
     per_tweet = one.select(epochs.utc_day(F.col("Date")).alias("Date"),
                            F.explode(tags.cashtags(F.col("Text"))).alias("ticker"))
     return per_tweet.groupBy("Date", "ticker").agg(F.count(F.lit(1)).alias("tweets"))
@@ -134,9 +135,9 @@ def run_cashtag_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 SQL_TWEET_DEDUP = """
 SELECT ID, Date, Text, Likes, Retweets, Replies, Quotes, Ticker, Hashtag, SegmentedText, Segmented, Tone, price FROM (
   SELECT *, row_number() OVER (PARTITION BY ID ORDER BY Likes DESC NULLS LAST, Retweets DESC NULLS LAST,
-         Replies DESC NULLS LAST, Quotes DESC NULLS LAST, Date DESC NULLS LAST, Text DESC NULLS LAST,
-         Ticker DESC NULLS LAST, Hashtag DESC NULLS LAST, SegmentedText DESC NULLS LAST,
-         Segmented DESC NULLS LAST, Tone DESC NULLS LAST, price DESC NULLS LAST) AS rn
+         Replies DESC NULLS LAST, Quotes DESC NULLS LAST, Date DESC NULLS LAST, Ticker DESC NULLS LAST,
+         Tone DESC NULLS LAST, price DESC NULLS LAST, Text DESC NULLS LAST, Hashtag DESC NULLS LAST,
+         SegmentedText DESC NULLS LAST, Segmented DESC NULLS LAST) AS rn
   FROM tweets) t WHERE rn = 1
 """
 
@@ -220,22 +221,27 @@ SELECT *, tweets / sum(tweets) OVER (PARTITION BY YearMonth, Company) AS share F
 """
 
 
-# Order that picks a tweet's kept copy: highest like count, then fixed tie-breaks.
-DEDUP_ORDER = ("Likes", "Retweets", "Replies", "Quotes", "Date", "Text", "Ticker", "Hashtag",
-               "SegmentedText", "Segmented", "Tone", "price")
+# Order that picks a tweet's kept copy: highest like count, then fixed tie-breaks, long texts last.
+DEDUP_ORDER = ("Likes", "Retweets", "Replies", "Quotes", "Date", "Ticker", "Tone", "price", "Text", "Hashtag",
+               "SegmentedText", "Segmented")
 
 
-def tweet_dedup(tweets: DataFrame) -> DataFrame:
+def tweet_dedup(tweets: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per tweet ID: the collected state with the highest like count.
 
     Copies with equal likes are told apart by the other counts, the time and
-    the text, so the kept copy does not depend on arrival order.  Passing a
-    projection keeps only those columns (and breaks ties on the ones
-    present), which lets Spark deduplicate numeric columns with a hash
-    aggregate instead of sorting whole rows.
+    the text, so the kept copy does not depend on arrival order.
+
+    ``columns`` chooses what to return.  Columns that DEDUP_ORDER compares
+    later than all of these can't change them and are neither read nor
+    shuffled, so a job that needs no text moves none.
     """
     order = [c for c in DEDUP_ORDER if c in tweets.columns]
-    return latest_per_key(tweets, ["ID"], order).select(*tweets.columns)
+    columns = list(columns or tweets.columns)
+    if set(columns) <= {"ID", *order}:
+        order = order[:max(order.index(c) + 1 if c in order else 1 for c in columns)]
+        tweets = tweets.select("ID", *order)
+    return latest_per_key(tweets, ["ID"], order).select(*columns)
 
 
 def run_tweet_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -297,7 +303,7 @@ def tweet_stratified_sample(tweets: DataFrame, fraction: float = 0.01, seed: int
     """
     scale = 1 << 20
     keep = F.pmod(F.xxhash64(F.col("ID"), F.lit(seed)), F.lit(scale)) < F.lit(int(fraction * scale))
-    sampled = tweet_dedup(tweets.where(keep))
+    sampled = tweet_dedup(tweets.where(keep), ["ID", "Date", "Text", "Tone"])
     return sampled.select("ID", rules.first_match(F.col("Text"), rules.COMPANY_RULES).alias("Company"),
                           "Date", "Text", "Tone")
 

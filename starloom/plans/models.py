@@ -59,7 +59,7 @@ def tone_pipeline(seed: int = 42) -> Pipeline:
 
 def tone_classifier(tweets: DataFrame, seed: int = 42, model_path: str | None = None) -> ModelRun:
     """Learn tone from text on tweets whose ID is not a multiple of 5; predict the others."""
-    rows = tweet_dedup(tweets).where(F.col("Tone").isNotNull() & F.col("Text").isNotNull()).select("ID", "Text", "Tone")
+    rows = tweet_dedup(tweets, ["ID", "Text", "Tone"]).where(F.col("Tone").isNotNull() & F.col("Text").isNotNull())
     rows = materialize(rows, "tone-rows")  # every fitting stage reads them again
     test_rows = F.col("ID") % 5 == 0
     train, test = rows.where(~test_rows), rows.where(test_rows)

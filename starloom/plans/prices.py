@@ -9,12 +9,16 @@ few hundred bars a year), never by the number of tickers or deliveries.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import epochs
 from starloom.functions.rules import ticker_key
 from starloom.operators.checks import primary_key_violations
+from starloom.operators.fill import nan_to_null, nans_to_nulls
 from starloom.operators.latest import latest_per_key
 from starloom.session import scratch_path
 from starloom.sources.tables import STOCK_PRICES, read_table
@@ -26,7 +30,8 @@ VOLUME_REPORT_TICKERS: tuple[str, ...] = ("AMZN", "GOOG", "GOOGL", "TSLA")
 VALUE_COLUMNS = ("close_value", "volume", "open_value", "high_value", "low_value")
 
 
-EMA_CHUNK = 32
+# Weights of an average may grow by so many powers of e; a double holds about 709.
+EMA_POWERS = 500
 
 
 def _prices(spark: SparkSession, root: str) -> DataFrame:
@@ -66,13 +71,12 @@ LIMIT 50
 
 # --- Deduplicated bars ----------------------------------------------------------------
 
-def stock_bar_dedup(prices: DataFrame) -> DataFrame:
-    """One bar per (ticker key, day): every value from the latest delivery."""
+def stock_bar_dedup(prices: DataFrame, values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """One bar per (ticker key, day): every value from the latest delivery, as it was delivered."""
     keyed = (prices.withColumn("ticker_symbol", ticker_key(F.col("ticker_symbol")))
              .where(F.col("ticker_symbol").isNotNull() & F.col("day_date").isNotNull()))
     return latest_per_key(keyed, ["ticker_symbol", "day_date"], "src_seq",
-                          ["src_seq", *VALUE_COLUMNS]).select(
-        "ticker_symbol", "day_date", "src_seq", *VALUE_COLUMNS)
+                          ["src_seq", *values]).select("ticker_symbol", "day_date", "src_seq", *values)
 
 
 def run_stock_bar_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -122,19 +126,27 @@ FROM g WHERE ticker_symbol IS NULL OR day_date IS NULL OR n_rows > 1
 
 # --- Returns, roll-ups and indicators -----------------------------------------------
 
-def _closes(prices: DataFrame) -> DataFrame:
-    return stock_bar_dedup(prices).where(F.col("close_value").isNotNull())
+def closing_bars(prices: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:
+    """(ticker_symbol, day_date, close_value) of the deduplicated bars with a close, of all tickers or the given ones.
+
+    A close of NaN counts as missing.
+    """
+    bars = nans_to_nulls(stock_bar_dedup(prices, ["close_value"])).where(F.col("close_value").isNotNull())
+    return bars if tickers is None else bars.where(F.col("ticker_symbol").isin(*tickers))
+
+
+def close_returns(bars: DataFrame) -> DataFrame:
+    """``bars`` with ``prev_day`` and ``daily_return``, the change since that day's close; both null for a first bar."""
+    w = Window.partitionBy("ticker_symbol").orderBy("day_date")
+    before = F.lag("close_value").over(w)
+    return bars.withColumns({"prev_day": F.lag("day_date").over(w),
+                             "daily_return": F.when(before != 0, F.col("close_value") / before - 1)})
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
     """Close-to-close return of each bar after a ticker's first."""
-    w = Window.partitionBy("ticker_symbol").orderBy("day_date")
-    bars = _closes(prices).select("ticker_symbol", "day_date", "close_value",
-                                  F.lag("day_date").over(w).alias("prev_day"),
-                                  F.lag("close_value").over(w).alias("prev_close"))
-    ret = F.when(F.col("prev_close") != 0, F.col("close_value") / F.col("prev_close") - 1)
-    return (bars.where(F.col("prev_day").isNotNull())
-            .select("ticker_symbol", "day_date", "prev_day", "close_value", ret.alias("daily_return")))
+    return (close_returns(closing_bars(prices)).where(F.col("prev_day").isNotNull())
+            .select("ticker_symbol", "day_date", "prev_day", "close_value", "daily_return"))
 
 
 def run_daily_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -153,8 +165,8 @@ FROM l WHERE prev_day IS NOT NULL
 
 
 def monthly_ohlc(prices: DataFrame) -> DataFrame:
-    """Monthly open, high, low, close, volume and bar count per ticker."""
-    bars = stock_bar_dedup(prices).withColumn("month", epochs.month_of(F.col("day_date")))
+    """Monthly open, high, low, close, volume and bar count per ticker; prices of NaN count as missing."""
+    bars = nans_to_nulls(stock_bar_dedup(prices)).withColumn("month", epochs.month_of(F.col("day_date")))
     return (bars.groupBy("ticker_symbol", "month").agg(
         F.min_by("open_value", F.when(F.col("open_value").isNotNull(), F.col("day_date"))).alias("open"),
         F.max("high_value").alias("high"),
@@ -183,27 +195,27 @@ def price_ema(prices: DataFrame, span: int = 20) -> DataFrame:
     """Exponential moving average of close, ``alpha = 2 / (span + 1)``, per ticker.
 
     The recursion ``ema = alpha * close + (1 - alpha) * previous ema`` starts
-    from the first close and runs over all bars.  It is folded inside chunks of
-    EMA_CHUNK bars, and the value at the end of each chunk is carried into the
-    next, so a bar costs one short list and one entry for each earlier chunk.
+    from the first close and runs over all bars.  Written out, it is a sum of
+    closes whose weights grow by a constant factor from bar to bar, so a
+    running sum gives it at a constant cost per bar.  The weights start anew
+    with each chunk of bars, before they leave the range of a double.  What the
+    bars before a chunk's predecessor weigh by then is below a double's precision.
     """
     alpha = 2.0 / (span + 1)
-    keep = F.lit(1 - alpha)
+    keep = 1 - alpha
+    chunk = int(EMA_POWERS / -math.log(keep)) if keep else 1
     by_day = Window.partitionBy("ticker_symbol").orderBy("day_date")
-    bars = (_closes(prices).withColumn("_bar", F.row_number().over(by_day) - 1)
-            .withColumn("_place", F.col("_bar") % EMA_CHUNK)
-            .withColumn("_chunk", (F.col("_bar") - F.col("_place")) / EMA_CHUNK)
-            .withColumn("_seed", F.first("close_value").over(by_day)))
-    so_far = Window.partitionBy("ticker_symbol", "_chunk").orderBy("day_date").rowsBetween(
+    bar = F.row_number().over(by_day) - 1
+    bars = closing_bars(prices).withColumns({
+        "_place": bar % chunk, "_chunk": F.floor(bar / chunk), "_first": F.first("close_value").over(by_day)})
+    weighted = F.lit(alpha) * F.col("close_value") * F.pow(F.lit(keep), -F.col("_place"))
+    in_chunk = Window.partitionBy("ticker_symbol", "_chunk").orderBy("day_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    bars = (bars.withColumn("_closes", F.collect_list("close_value").over(so_far))
-            .withColumn("_local", F.aggregate("_closes", F.lit(0.0), lambda acc, x: F.lit(alpha) * x + keep * acc)))
-    chunk_end = F.when(F.col("_place") == EMA_CHUNK - 1, F.col("_local"))
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.aggregate("_ends", F.col("_seed"), lambda acc, x: x + F.pow(keep, F.lit(EMA_CHUNK)) * acc)
-    ema = F.col("_local") + F.pow(keep, F.col("_place") + 1) * carried
-    return (bars.withColumn("_ends", F.collect_list(chunk_end).over(before))
-            .select("ticker_symbol", "day_date", "close_value", ema.alias(f"ema_{span}")))
+    bars = bars.withColumn("_own", F.pow(F.lit(keep), F.col("_place")) * F.sum(weighted).over(in_chunk))
+    before = Window.partitionBy("ticker_symbol").orderBy("_chunk", "day_date").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_end = F.last(F.when(F.col("_place") == chunk - 1, F.col("_own")), ignorenulls=True).over(before)
+    ema = F.col("_own") + F.pow(F.lit(keep), F.col("_place") + 1) * F.coalesce(chunk_end, "_first")
+    return bars.select("ticker_symbol", "day_date", "close_value", ema.alias(f"ema_{span}"))
 
 
 def run_price_ema_20(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +239,7 @@ SELECT ticker_symbol, day_date, close_value, ema AS ema_20 FROM e
 
 def volume_rank_by_month(prices: DataFrame, k: int = 10) -> DataFrame:
     """Per month, tickers ranked by total volume (ties share a rank); ranks up to ``k``."""
-    totals = (stock_bar_dedup(prices).where(F.col("volume").isNotNull())
+    totals = (stock_bar_dedup(prices, ["volume"]).where(F.col("volume").isNotNull())
               .groupBy(epochs.month_of(F.col("day_date")).alias("month"), "ticker_symbol")
               .agg(F.sum("volume").alias("total_volume")))
     w = Window.partitionBy("month").orderBy(F.desc("total_volume"))
@@ -255,7 +267,7 @@ def missing_trading_days(prices: DataFrame) -> DataFrame:
     which equi-join the trading-day calendar and then anti-join the bars --
     no range or nested-loop join.
     """
-    bars = stock_bar_dedup(prices).select("ticker_symbol", "day_date")
+    bars = stock_bar_dedup(prices, []).select("ticker_symbol", "day_date")
     calendar = bars.select("day_date").distinct()
     spans = (bars.groupBy("ticker_symbol").agg(F.min("day_date").alias("first"), F.max("day_date").alias("last"))
              .where(F.datediff("last", "first") > 1))
@@ -282,9 +294,9 @@ WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.ticker_symbol = s.ticker_symbol AND b.
 # --- Validation ----------------------------------------------------------------------------
 
 def price_rule_checks() -> list[tuple[str, F.Column]]:
-    """(rule name, condition) pairs a staged price row must not meet."""
+    """(rule name, condition) pairs a staged price row must not meet; a price of NaN counts as missing."""
     t = F.col("ticker_symbol")
-    o, h, l, c = (F.col(x) for x in ("open_value", "high_value", "low_value", "close_value"))
+    o, h, l, c = (nan_to_null(F.col(x)) for x in ("open_value", "high_value", "low_value", "close_value"))
     all_four = c.isNotNull() & o.isNotNull() & h.isNotNull() & l.isNotNull()
     return [
         ("null_ticker", t.isNull() | (F.trim(t) == "")),
@@ -352,7 +364,7 @@ def approx_volume_percentiles(prices: DataFrame, accuracy: int = 10000) -> DataF
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so the
     result has rank error at most ``n / accuracy`` without sorting a group.
     """
-    bars = stock_bar_dedup(prices).where(F.col("volume").isNotNull())
+    bars = stock_bar_dedup(prices, ["volume"]).where(F.col("volume").isNotNull())
     q = F.percentile_approx("volume", [0.5, 0.9], accuracy)
     return (bars.groupBy("ticker_symbol").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("ticker_symbol", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))

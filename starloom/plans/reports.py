@@ -14,7 +14,7 @@ from starloom.functions import epochs, rules
 from starloom.functions.rules import ticker_key
 from starloom.plans.mentions import SQL_TWEET_DEDUP, company_mentions_daily, tweet_dedup
 from starloom.plans.mobility import SQL_GEORGIA_DAILY, mobility_georgia_daily
-from starloom.plans.prices import SQL_STOCK_BAR_DEDUP, daily_returns, stock_bar_dedup
+from starloom.plans.prices import SQL_STOCK_BAR_DEDUP, close_returns, closing_bars
 from starloom.plans.sqlparts import SQL_COMPANY, SQL_UTC_DAY
 from starloom.sources.tables import (MOBILITY, STOCK_PRICES, TWEETS, WH_DIM_COMPANY, WH_FACT, read_table)
 
@@ -140,7 +140,7 @@ def mention_price_correlation(tweets: DataFrame, prices: DataFrame) -> DataFrame
     """Per company, correlation of daily mentions with daily close over its trading days."""
     spark = tweets.sparkSession
     companies = _companies(spark)
-    closes = (stock_bar_dedup(prices).where(F.col("close_value").isNotNull())
+    closes = (closing_bars(prices, [ticker for _, _, ticker in rules.COMPANIES])
               .join(F.broadcast(companies), F.col("ticker_symbol") == F.col("ticker"))
               .select("Company", F.col("day_date").alias("Date"), "close_value"))
     whole_span = (0, 1 << 62)
@@ -162,9 +162,8 @@ def company_daily_panel(tweets: DataFrame, prices: DataFrame, mobility: DataFram
     """One row per tracked company and trading day: close, return, mentions, tone counts, mobility."""
     spark = tweets.sparkSession
     companies = _companies(spark)
-    bars = (stock_bar_dedup(prices).where(F.col("close_value").isNotNull())
+    bars = (close_returns(closing_bars(prices, [ticker for _, _, ticker in rules.COMPANIES]))
             .join(F.broadcast(companies), F.col("ticker_symbol") == F.col("ticker")))
-    returns = daily_returns(prices).select("ticker_symbol", "day_date", "daily_return")
     labelled = (tweets.where(F.col("Date") >= 0)
                 .select(epochs.utc_day(F.col("Date")).alias("Date"),
                         rules.company_id(rules.first_match(F.col("Text"), rules.COMPANY_RULES)).alias("CompanyID"),
@@ -175,8 +174,7 @@ def company_daily_panel(tweets: DataFrame, prices: DataFrame, mobility: DataFram
         F.count(F.when(F.col("Tone") == "Positive", 1)).alias("positive"),
         F.count(F.when(F.col("Tone") == "Negative", 1)).alias("negative"))
     trend = mobility_georgia_daily(mobility).select(F.col("date").alias("Date"), "retail")
-    panel = (bars.join(returns, ["ticker_symbol", "day_date"], "left")
-             .select(F.col("day_date").alias("Date"), F.col("CompanyID").cast("int"), "close_value", "daily_return")
+    panel = (bars.select(F.col("day_date").alias("Date"), F.col("CompanyID").cast("int"), "close_value", "daily_return")
              .join(counts, ["Date", "CompanyID"], "left")
              .join(trend, "Date", "left"))
     return panel.select("Date", "CompanyID", "close_value", "daily_return",
@@ -234,13 +232,11 @@ def asof_close(events: DataFrame, bars: DataFrame, key: str, event_day: str, hor
 
 def tweet_asof_close(tweets: DataFrame, prices: DataFrame) -> DataFrame:
     """Each tracked-ticker tweet with the latest close on or before its UTC day."""
-    one = tweet_dedup(tweets).where(F.col("Date").isNotNull() & (F.col("Date") >= 0))
+    one = tweet_dedup(tweets, ["ID", "Date", "Ticker"]).where(F.col("Date").isNotNull() & (F.col("Date") >= 0))
     events = (one.select("ID", tweet_ticker_key(F.col("Ticker")).alias("ticker"),
                          epochs.utc_day(F.col("Date")).alias("tweet_day"))
               .where(F.col("ticker").isin(*rules.TRACKED_TICKERS)))
-    bars = (stock_bar_dedup(prices).where(F.col("close_value").isNotNull()
-                                          & F.col("ticker_symbol").isin(*rules.TRACKED_TICKERS))
-            .select(F.col("ticker_symbol").alias("ticker"), "day_date", "close_value"))
+    bars = closing_bars(prices, rules.TRACKED_TICKERS).withColumnRenamed("ticker_symbol", "ticker")
     last_day = events.agg(F.max("tweet_day")).first()[0]
     if last_day is None:
         return events.select("ID", "ticker", "tweet_day", F.lit(None).cast("date").alias("close_day"),
