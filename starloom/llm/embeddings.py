@@ -10,10 +10,12 @@ connected, never single pairs, so a large group of near copies stays cheap.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from starloom.session import materialize
 
 TREES = 8
 LEAF = 200
+#: Nodes of at most so many vectors are split to the end by one task, which holds their projections: 64 bytes each.
+IN_TASK = 50_000
 DIRECTIONS = 16
 #: Quantiles of a node's projections: it is split at the middle one if the outer two lie clear of the spill.
 QUANTILES = (0.3, 0.5, 0.7)
@@ -60,45 +64,76 @@ def _projections(vectors: DataFrame, trees: int, seed: int) -> DataFrame:
                         (size // 8, trees * DIRECTIONS))
                 values = np.frombuffer(b"".join(same["vector"]), np.float64).reshape(len(same), -1)
                 values = values / np.abs(values).max(axis=1, keepdims=True)
-                places = (values / np.linalg.norm(values, axis=1, keepdims=True)) @ directions[size]
+                places = ((values / np.linalg.norm(values, axis=1, keepdims=True)) @ directions[size]).astype(np.float32)
                 for tree in range(trees):
                     own = places[:, tree * DIRECTIONS:(tree + 1) * DIRECTIONS]
                     yield pd.DataFrame({"set": same["set"], "label": same["label"], "size": size, "tree": tree,
                                         "places": list(own)})
 
     rows = vectors.select("set", "label", "vector").mapInPandas(
-        run, "set long, label string, size int, tree int, places array<double>")
+        run, "set long, label string, size int, tree int, places array<float>")
     return rows.select("set", F.xxhash64("label", "size", "tree").alias("leaf"), "places")
 
 
-def grow_forest(vectors: DataFrame, spill: float, trees: int = TREES, leaf: int = LEAF, seed: int = 7) -> DataFrame:
+def _split_small(nodes: DataFrame, spill: float, leaf: int) -> DataFrame:
+    """Split each node down to its leaves within one task: (set, leaf)."""
+
+    def split(node: pa.Table) -> pa.Table:
+        sets = node.column("set").to_numpy()
+        places = pc.list_flatten(node.column("places")).to_numpy().reshape(len(sets), DIRECTIONS)
+        left, leaves = [np.arange(len(sets))], []
+        while left:
+            rows = left.pop()
+            if len(rows) > leaf:
+                low, cut, high = np.quantile(places[rows], QUANTILES, axis=0)
+                clear = np.minimum(cut - low, high - cut)
+                best = clear.argmax()
+                if clear[best] > spill:
+                    place = places[rows, best]
+                    left += [rows[place <= cut[best] + spill], rows[place >= cut[best] - spill]]
+                    continue
+            leaves.append(rows)
+        part = np.repeat(np.arange(len(leaves), dtype=np.int32), [len(rows) for rows in leaves])
+        return pa.table({"set": sets[np.concatenate(leaves)], "leaf": np.full(len(part), node.column("leaf")[0].as_py()),
+                         "part": part})
+
+    return nodes.groupBy("leaf").applyInArrow(split, "set long, leaf long, part int").select(
+        "set", F.xxhash64("leaf", "part").alias("leaf"))
+
+
+def grow_forest(vectors: DataFrame, spill: float, trees: int = TREES, leaf: int = LEAF, in_task: int = IN_TASK,
+                seed: int = 7) -> DataFrame:
     """The leaves of all trees: (set, leaf), several leaves for vectors near splits.
 
-    A node of more than ``leaf`` vectors is split at the median of one
-    direction, and vectors within ``spill`` of it go to both sides.  A node so
-    narrow that most would go to both sides is left whole for this direction;
-    one that is narrow in all directions is a group of near copies and stays a
-    large leaf.
+    A node of more than ``leaf`` vectors is split at the median of the
+    direction that spreads its vectors most, and vectors within ``spill`` of it
+    go to both sides.  A node so narrow that most would go to both sides in
+    every direction is a group of near copies and stays a large leaf.
+
+    Nodes of more than ``in_task`` vectors are split by the whole cluster, one
+    level at a time; what is smaller is split to the end by one task.
     """
     nodes = materialize(_projections(vectors, trees, seed), "forest")
-    idle = level = 0
-    while idle < 4:
-        place = F.element_at("places", level % DIRECTIONS + 1)
-        splits = materialize(
-            nodes.groupBy("leaf").agg(F.count("*").alias("n"), F.percentile_approx(place, list(QUANTILES), 1000).alias("q"))
-            .where((F.col("n") > leaf) & (F.col("q")[0] < F.col("q")[1] - spill) & (F.col("q")[2] > F.col("q")[1] + spill))
-            .select("leaf", F.col("q")[1].alias("cut")), "splits")
-        level += 1
-        if splits.isEmpty():
-            idle += 1
-            continue
-        idle = 0
-        sides = F.when(F.col("cut").isNull(), F.array("leaf")).otherwise(F.filter(F.array(
-            F.when(place <= F.col("cut") + spill, F.xxhash64("leaf", F.lit(0))),
-            F.when(place >= F.col("cut") - spill, F.xxhash64("leaf", F.lit(1)))), lambda side: side.isNotNull()))
-        nodes = materialize(nodes.join(splits, "leaf", "left").select("set", F.explode(sides).alias("leaf"), "places"),
-                            "forest")
-    return nodes.select("set", "leaf")
+    small, narrow = [], []
+    while True:
+        large = materialize(nodes.groupBy("leaf").count().where(F.col("count") > in_task).select("leaf"), "large-nodes")
+        if large.isEmpty():
+            break
+        quantiles = F.array(*(F.percentile_approx(F.get("places", F.lit(d)), list(QUANTILES), 1000) for d in range(DIRECTIONS)))
+        widest = F.array_max(F.transform("quantiles", lambda q, d: F.struct(
+            F.least(q[1] - q[0], q[2] - q[1]).alias("clear"), d.alias("direction"), q[1].alias("cut"))))
+        splits = materialize(nodes.join(large, "leaf").groupBy("leaf").agg(quantiles.alias("quantiles"))
+                             .select("leaf", F.inline(F.array(widest))), "splits")
+        small.append(nodes.join(large, "leaf", "left_anti"))
+        narrow.append(nodes.join(splits.where(F.col("clear") <= spill), "leaf", "left_semi").select("set", "leaf"))
+        place = F.get("places", F.col("direction"))
+        sides = F.filter(F.array(F.when(place <= F.col("cut") + spill, F.xxhash64("leaf", F.lit(0))),
+                                 F.when(place >= F.col("cut") - spill, F.xxhash64("leaf", F.lit(1)))),
+                         lambda side: side.isNotNull())
+        nodes = materialize(nodes.join(splits.where(F.col("clear") > spill), "leaf")
+                            .select("set", F.explode(sides).alias("leaf"), "places"), "forest")
+    leaves = _split_small(reduce(DataFrame.unionByName, small, nodes), spill, leaf)
+    return reduce(DataFrame.unionByName, narrow, leaves)
 
 
 def _leaf_links(rows: pd.DataFrame, least: float) -> pd.DataFrame:
@@ -135,7 +170,8 @@ def _leaf_links(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.DataFrame({"set": names[linked], "links": links[linked], "joined": names[joined[linked]]})
 
 
-def near_duplicates(rows: DataFrame, least: float = 0.98, trees: int = TREES, leaf: int = LEAF) -> DataFrame:
+def near_duplicates(rows: DataFrame, least: float = 0.98, trees: int = TREES, leaf: int = LEAF,
+                    in_task: int = IN_TASK) -> DataFrame:
     """Link vectors of one label whose cosine is ``least`` or more.
 
     ``rows`` has unique ``vec_id``, ``label`` and ``embedding``.  Returns
@@ -152,7 +188,7 @@ def near_duplicates(rows: DataFrame, least: float = 0.98, trees: int = TREES, le
         F.min("vec_id").alias("set"), F.count("*").alias("n")), "vector-sets")
     # Linked vectors lie at most ``farthest`` apart, and so do their projections by one standard deviation.
     farthest = (2 - 2 * least) ** 0.5
-    forest = materialize(grow_forest(sets, farthest / 2, trees, leaf).distinct(), "leaves")
+    forest = materialize(grow_forest(sets, farthest / 2, trees, leaf, in_task), "leaves")
     blocks = forest.groupBy("leaf").agg(F.ceil(F.count("*") / F.lit(4 * leaf)).cast("int").alias("blocks"))
     places = forest.groupBy("set").agg(F.sort_array(F.collect_list("leaf")).alias("leaves"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -132,14 +132,15 @@ def test_proximity_matches(spark, plain_words, within):
     assert set().union(*expected.values()) >= {"b", "c"}
 
 
-def test_near_duplicate_embeddings(spark):
+@pytest.mark.parametrize("in_task", [50_000, 120])  # the trees grow within tasks, or over the cluster first
+def test_near_duplicate_embeddings(spark, in_task):
     draw = np.random.default_rng(1)
     centres = draw.standard_normal((300, 16))
     rows = [(i, i % 3, (centres[i % 300] + 0.04 * draw.standard_normal(16)).tolist()) for i in range(900)]
     rows += [(900, 0, rows[0][2]), (901, None, rows[0][2]), (902, 0, None), (903, 0, [0.0] * 16),
              (904, 0, [float("nan")] * 16), (905, 0, [None] * 16), (906, 0, []), (907, 0, [1.0])]
     table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
-    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(table, leaf=50).collect()}
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(table, leaf=50, in_task=in_task).collect()}
     unit = np.array([r[2] for r in rows[:901]])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     labels = np.array([r[1] for r in rows[:901]])
