@@ -31,14 +31,19 @@ def split_lines(reader, folder: str, prefix: str, names: str = FILE_NAME) -> Dat
             .select(path.alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) of split lines, numbered from 1 in each file; ``file_name`` is the whole path."""
+def number_lines(lines: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """(file_name, line_no, line) of split lines, numbered from 1 in each file; ``file_name`` is the whole path.
+
+    A stream's batch belongs to a session that always shuffles to the full
+    number of partitions.  With the job's own session as ``spark``, later steps
+    take as many tasks as the batch needs.
+    """
     # Written first, so that the places of the lines are drawn once.
-    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "landed-lines")
+    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "landed-lines", spark)
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (placed.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
-    return placed.join(blocks, ["path", "block"]).select(
+    return placed.join(F.broadcast(blocks), ["path", "block"]).select(
         F.col("path").alias("file_name"), (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 

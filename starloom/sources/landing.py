@@ -77,12 +77,12 @@ def parse_price_files(landing: DataFrame, prefix: str = PRICE_FILE_PREFIX) -> Da
     """
     lines = (landing.where(F.col("file_name").startswith(prefix))
              .select("file_name", "line_no", _without_cr(F.col("line")).alias("text")))
-    # One small row per file; AQE broadcasts it when it is small.
+    # One small row per file goes to all tasks; the lines stay where they are.
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_name", F.split(F.col("text"), ",").alias("header")))
     body = (lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
             .select("file_name", "line_no", F.split(F.col("text"), ",").alias("fields")))
-    return bind_price_fields(body.join(headers, "file_name", "inner"))
+    return bind_price_fields(body.join(F.broadcast(headers), "file_name", "inner"))
 
 
 def bind_price_fields(rows: DataFrame) -> DataFrame:
@@ -172,7 +172,8 @@ def _quote_states(lines: DataFrame, chunk_lines: int) -> DataFrame:
     starts = summary.select("file_name", "chunk", (
         (F.coalesce(last_chunk_reset["v"], F.lit(0)) + flips_prior - F.coalesce(last_chunk_reset["at"], F.lit(0))) % 2
     ).alias("chunk_start"))
-    joined = keyed.join(starts, ["file_name", "chunk"])
+    # Only the summary is broadcast: left to choose, Spark may send a small batch's lines through the driver.
+    joined = keyed.join(F.broadcast(starts), ["file_name", "chunk"])
     state = F.when(F.col("last_reset").isNotNull(),
                    (F.col("last_reset.v") + F.col("flips_before") - F.col("last_reset.at")) % 2
                    ).otherwise((F.col("chunk_start") + F.col("flips_before")) % 2)
@@ -193,7 +194,7 @@ def _record_lines(lines: DataFrame) -> DataFrame:
     summary = lines.groupBy("file_name", "chunk").agg(F.max(start_no).alias("chunk_last_start"))
     carry = summary.select("file_name", "chunk", F.max("chunk_last_start").over(
         Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("carry"))
-    return (local.join(carry, ["file_name", "chunk"])
+    return (local.join(F.broadcast(carry), ["file_name", "chunk"])
             .withColumn("record_line", F.coalesce(F.col("local_start"), F.col("carry")))
             .drop("local_start", "carry"))
 
