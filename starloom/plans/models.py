@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -57,6 +59,29 @@ def tone_pipeline(seed: int = 42) -> Pipeline:
     ])
 
 
+def predict_labels(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``prediction`` of a pipeline that ends in a multinomial logistic regression on sparse features.
+
+    The fitted coefficients are mostly zeros, so the model keeps them as a
+    sparse matrix, and its own ``transform`` goes through all of that matrix for
+    every row.  Here a row only looks up the coefficients of its own terms.
+    """
+    regression = model.stages[-1]
+    coefficients, intercepts = regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()
+
+    @F.pandas_udf("double")
+    def prediction(indices: pd.Series, values: pd.Series) -> pd.Series:
+        if not len(indices):
+            return pd.Series(dtype="float64")
+        row = np.repeat(np.arange(len(indices)), indices.map(len))
+        weights = coefficients[:, np.concatenate(indices.to_list()).astype(int)] * np.concatenate(values.to_list())
+        margins = [np.bincount(row, own, len(indices)) + intercept for own, intercept in zip(weights, intercepts)]
+        return pd.Series(np.argmax(margins, axis=0).astype("float64"))
+
+    features = PipelineModel(model.stages[:-1]).transform(rows).withColumn("terms_used", F.unwrap_udt("features"))
+    return features.withColumn("prediction", prediction("terms_used.indices", "terms_used.values")).drop("terms_used")
+
+
 def tone_classifier(tweets: DataFrame, seed: int = 42, model_path: str | None = None) -> ModelRun:
     """Learn tone from text on tweets whose ID is not a multiple of 5; predict the others."""
     rows = tweet_dedup(tweets, ["ID", "Text", "Tone"]).where(F.col("Tone").isNotNull() & F.col("Text").isNotNull())
@@ -65,7 +90,7 @@ def tone_classifier(tweets: DataFrame, seed: int = 42, model_path: str | None =
     train, test = rows.where(~test_rows), rows.where(test_rows)
     model = tone_pipeline(seed).fit(train)
     labels = model.stages[0].labels
-    scored = model.transform(test)
+    scored = predict_labels(model, test)
     to_tone = IndexToString(inputCol="prediction", outputCol="predicted_tone", labels=labels)
     predictions = materialize(to_tone.transform(scored).select("ID", "predicted_tone", "Tone"), "tone-predictions")
     stats = predictions.agg(F.avg((F.col("predicted_tone") == F.col("Tone")).cast("double")).alias("accuracy"),

@@ -39,3 +39,17 @@ def test_clusters_follow_curves_and_not_missing_measures(spark):
     falling = {found[f"p{number}"] for number in range(1, 12, 2)}
     steady = {found[f"p{number}"] for number in range(0, 12, 2)}
     assert len(falling) == len(steady) == 1 and falling != steady
+
+
+def test_tones_are_those_of_the_fitted_model(spark):
+    # Made-up tweets; some have no term at all.
+    words = {"Positive": "gain up rally", "Negative": "loss down crash", "Neutral": "flat day report"}
+    rows = [(number, f"{words[tone].split()[number % 3]} w{number % 11} w{number % 7}" if number % 10 else "", tone)
+            for number in range(200) for tone in [sorted(words)[number * 7 % 3]]]
+    tweets = spark.createDataFrame(rows, "ID long, Text string, Tone string")
+    model = models.tone_pipeline().fit(tweets)
+    assert type(model.stages[-1].coefficientMatrix).__name__ == "SparseMatrix"
+    expected = {r.ID: r.prediction for r in model.transform(tweets).collect()}
+    scored = models.predict_labels(model, tweets)
+    assert {r.ID: r.prediction for r in scored.select("ID", "prediction").collect()} == expected
+    assert len(set(expected.values())) == 3
