@@ -84,3 +84,13 @@ def test_repeated_keys_in_a_batch_are_an_error(spark, tmp_path):
     wh.create_if_absent(warehouse.FACT, warehouse.FACT_SCHEMA)
     with pytest.raises(DuplicateKeyError):
         warehouse.merge_facts(wh, facts(spark, (1, 1, 1, 1.0), (1, 1, 1, 2.0)), "first")
+
+
+def test_months_merged_into_older_warehouses_still_count(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.replace(warehouse.FACT, facts(spark, (1, 1, 1, 1.0), (2, 1, 1, 2.0)), "first")
+    merged = facts(spark, (1, 1, 1, 1.0), (2, 1, 1, 20.0)).selectExpr("*", "date_format(Date, 'yyyy-MM') AS stored_month")
+    merged.write.partitionBy("stored_month").parquet(f"{tmp_path}/{warehouse.FACT}/m=000002-second")
+    assert not warehouse.merge_facts(wh, facts(spark, (2, 1, 1, 99.0)), "second")
+    warehouse.merge_facts(wh, facts(spark, (1, 1, 1, 10.0)), "third")
+    assert stored(wh) == [(1, 1, 1, 10.0), (2, 1, 1, 20.0)]
